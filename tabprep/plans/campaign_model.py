@@ -108,26 +108,39 @@ class TuningResult:
     held_out: DataFrame = field(default=None)
 
 
-def _tune(train90: DataFrame, estimator, grid_maps: list[tuple[dict, dict]], parallelism: int) -> tuple[list, dict]:
-    """Holdout tuning.  ``grid_maps`` pairs a point description with estimator params,
-    grouped by min_df so that the feature chain is fitted once per min_df."""
+def _tune(train90: DataFrame, estimator, grid_maps: list[tuple[dict, dict]], parallelism: int) -> list[dict]:
+    """Holdout tuning.  ``grid_maps`` pairs a point description with estimator params.
+
+    The feature chain is fitted once per min_df; min_df values whose fitted vocabulary
+    is the same give the same features, so their grid is fitted and scored once and the
+    scores are shared.  Distinct feature chains are tuned concurrently.
+    """
     fit_part, valid_part = tuning.hash_split(train90, TUNE_WEIGHTS, TUNE_SEED, cols=PREPARED_COLUMNS)
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="f1")
-
-    def run_branch(min_df):
-        points = [(p, pm) for p, pm in grid_maps if p["min_df"] == min_df]
-        feats = Pipeline(stages=feature_stages(min_df)).fit(fit_part)
+    min_dfs = sorted({p["min_df"] for p, _ in grid_maps})
+    fitted = {m: Pipeline(stages=feature_stages(m)).fit(fit_part) for m in min_dfs}
+    by_vocab: dict[tuple, list[int]] = {}
+    for m in min_dfs:
+        by_vocab.setdefault(tuple(getattr(fitted[m].stages[2], "vocabulary", []) or []), []).append(m)
+
+    def run_branch(group):
+        feats = fitted[group[0]]
+        points = [pm for p, pm in grid_maps if p["min_df"] == group[0]]
         xf = feats.transform(fit_part).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
         xv = feats.transform(valid_part).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-        models = tuning.fit_grid(estimator, xf, [pm for _, pm in points], parallelism)
+        models = tuning.fit_grid(estimator, xf, points, parallelism)
         scores = tuning.score_grid(models, xv, evaluator, parallelism)
         xf.unpersist()
         xv.unpersist()
-        return [dict(p, f1=s) for (p, _), s in zip(points, scores)]
+        return group, scores
 
-    branches = sorted({p["min_df"] for p, _ in grid_maps})
-    with ThreadPoolExecutor(max_workers=len(branches)) as pool:
-        return [r for rs in pool.map(run_branch, branches) for r in rs]
+    results = []
+    with ThreadPoolExecutor(max_workers=len(by_vocab)) as pool:
+        for group, scores in pool.map(run_branch, list(by_vocab.values())):
+            for m in group:
+                points = [p for p, _ in grid_maps if p["min_df"] == m]
+                results += [dict(p, f1=sc) for p, sc in zip(points, scores)]
+    return results
 
 
 def _pick(results: list[dict], keys: list[str]) -> dict:
@@ -139,6 +152,7 @@ def tune_logistic(prepared: DataFrame, parallelism: int = 4) -> TuningResult:
     """Tune min_df x regParam on a 70/30 split of the 90% part, refit the best on the 90%."""
     data = with_label(prepared)
     train90, test10 = split_parts(data)
+    train90 = train90.persist(StorageLevel.MEMORY_AND_DISK)
     lr = logistic()
     grid = [({"min_df": m, "reg_param": r}, {lr.regParam: r}) for m in MIN_DF_GRID for r in REG_PARAM_GRID]
     results = _tune(train90, lr, grid, parallelism)
@@ -151,6 +165,7 @@ def tune_forest(prepared: DataFrame, parallelism: int = 4) -> TuningResult:
     """The forest variant: numTrees x maxDepth x min_df, same split and tuning rule."""
     data = with_label(prepared)
     train90, test10 = split_parts(data)
+    train90 = train90.persist(StorageLevel.MEMORY_AND_DISK)
     rf = forest()
     grid = [
         ({"min_df": m, "num_trees": t, "max_depth": d}, {rf.numTrees: t, rf.maxDepth: d})
