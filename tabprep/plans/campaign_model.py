@@ -330,21 +330,19 @@ def campaign_term_counts(spark: SparkSession, tables_dir: str, min_df: int = 55)
     return text_features.term_counts(terms, vocab)
 
 
-def campaign_tfidf(spark: SparkSession, tables_dir: str, broadcast_limit: int = 1_000_000) -> DataFrame:
+def campaign_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """tf * ln((N + 1) / (df + 1)) for every term of every prepared document.
 
-    The document frequencies are joined by term; they are broadcast only when the
-    number of distinct terms is within ``broadcast_limit``, otherwise the join is a
-    shuffle join whose frequent-term skew adaptive execution splits.
+    Document frequencies are joined by term.  Adaptive execution measures that side at
+    run time: it is broadcast when small, and a shuffle join otherwise, in which a very
+    frequent term's partition is split across tasks.
     """
     terms = text_features.with_terms(campaigns.prepared(spark, tables_dir))
     stats = text_features.term_statistics(terms).select("term", "doc_freq")
     n_docs = terms.count()
-    n_terms = stats.count()
-    side = F.broadcast(stats) if n_terms <= broadcast_limit else stats
     doc_terms = text_features.document_terms(terms)
     idf = F.log(F.lit(float(n_docs + 1)) / (F.col("doc_freq") + 1))
-    return doc_terms.join(side, "term").select("project_id", "term", "tf", (F.col("tf") * idf).alias("weight"))
+    return doc_terms.join(stats, "term").select("project_id", "term", "tf", (F.col("tf") * idf).alias("weight"))
 
 
 def campaign_category_index(spark: SparkSession, tables_dir: str) -> DataFrame:

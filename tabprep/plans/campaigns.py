@@ -7,6 +7,8 @@ prunes the scan to the columns a report needs and no intermediate table is requi
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tabprep.session import work_path
 from tabprep.sources.files import csv_scan, parquet_sink
 from tabprep.sources.tables import read_campaigns, table_path
 
+log = logging.getLogger(__name__)
+
 # Text columns whose frequencies and summaries the cleaning profile inspects.
 PROFILED_TEXT_COLUMNS = ["disable_communication", "country", "currency"]
 # Integer columns whose frequencies the cleaning profile inspects.
@@ -113,7 +117,9 @@ def campaign_row_validation_job(
     counts per reason), both read from the written quarantine table."""
     parquet_sink(cleaning.quarantine_campaigns(spark.read.parquet(input_path)), quarantine_path)
     quarantined = spark.read.parquet(quarantine_path)
-    return quarantined, cleaning.reason_counts(quarantined)
+    counts = cleaning.reason_counts(quarantined)
+    log.info("quarantined rows per reason: %s", sorted(tuple(r) for r in counts.collect()))
+    return quarantined, counts
 
 
 def campaign_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

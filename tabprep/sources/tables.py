@@ -12,7 +12,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read a table; a scan that yields fewer splits than the cluster has cores (a small
+    file written as one row group) is spread round-robin so that the per-row work that
+    follows uses every core.  Large inputs already split finely and are left alone."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
