@@ -114,8 +114,13 @@ def daily_counts_table(spark: SparkSession, table_dir: str) -> DataFrame:
 # --- registered queries over the campaign table -------------------------------------------
 
 
+# Version of the checkpoint and output layout of the registered streams; a change to a
+# stream's stateful plan takes a new value so that it starts from a fresh checkpoint.
+STREAM_LAYOUT = "1"
+
+
 def _paths(spark: SparkSession, tables_dir: str, job: str):
-    base = work_path(spark, job, tables_dir)
+    base = work_path(spark, job, tables_dir, STREAM_LAYOUT)
     return f"{base}/out", f"{base}/checkpoint"
 
 

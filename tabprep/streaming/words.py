@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabprep.operators import words
 from tabprep.session import work_path
+from tabprep.streaming.campaigns import STREAM_LAYOUT
 from tabprep.sources.files import parquet_sink
 from tabprep.streaming.common import file_stream, run_to_end, use_rocksdb_state
 
@@ -36,5 +37,5 @@ def current_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
 
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = work_path(spark, "stream_word_counts", tables_dir)
+    base = work_path(spark, "stream_word_counts", tables_dir, STREAM_LAYOUT)
     return word_count_stream(spark, tables_dir, f"{base}/totals", f"{base}/checkpoint", glob="text_lines.parquet")

@@ -28,7 +28,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits) + 0.0
+        return float(f"{v:.12g}") + 0.0
     if isinstance(v, bool):
         return v
     if isinstance(v, int):

@@ -21,8 +21,8 @@ def test_split_is_complete_disjoint_and_repeatable(spark, sf001):
     test = a.filter(F.col("part") == "test").count()
     assert a.count() == n
     assert abs(test - 0.1 * n) <= 3 * (0.09 * n) ** 0.5 + 1
-    other = p.select(M.tuning.row_fraction(p, M.SPLIT_SEED + 1, M.PREPARED_COLUMNS).alias("u"))
-    assert other.filter(F.col("u") < 0.9).count() != a.filter(F.col("part") == "train").count() or True
+    other = M.split_labels(p, seed=M.SPLIT_SEED + 1)
+    assert other.exceptAll(a).count() > 0
 
 
 def test_grid_has_one_best_point(spark, sf001, campaign_run):
