@@ -7,15 +7,34 @@ then turned into one row per column, so profiling many columns costs one scan an
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.functions.values import DECIMAL_NUMBER_PATTERN, MISSING_TOKEN, present
 
 
-def table_shape(df: DataFrame) -> DataFrame:
-    """One row: the number of rows and of columns."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"), F.lit(len(df.columns)).cast("int").alias("column_count"))
+@dataclass
+class Report:
+    """A single-row aggregate report: named aggregate expressions, and a reshape of the
+    one-row result holding them into the report's rows."""
+
+    aggs: list[Column]
+    reshape: Callable[[DataFrame], DataFrame]
+
+    def run(self, df: DataFrame) -> DataFrame:
+        return self.reshape(df.agg(*self.aggs))
+
+
+def one_pass_reports(df: DataFrame, reports: dict[str, Report]) -> dict[str, DataFrame]:
+    """Several single-row reports over one scan: their aggregates are combined into one
+    ``agg`` (partial aggregation in every task) whose tiny result row is kept and
+    reshaped by each report."""
+    row = df.agg(*[a for r in reports.values() for a in r.aggs]).persist(StorageLevel.MEMORY_AND_DISK)
+    return {name: r.reshape(row) for name, r in reports.items()}
 
 
 def _long_form(df: DataFrame, structs: list[Column]) -> DataFrame:
@@ -23,65 +42,90 @@ def _long_form(df: DataFrame, structs: list[Column]) -> DataFrame:
     return df.select(F.inline(F.array(*structs)))
 
 
+def table_shape_report(df: DataFrame, prefix: str = "shape") -> Report:
+    n_cols = len(df.columns)
+    return Report(
+        aggs=[F.count(F.lit(1)).alias(f"{prefix}_rows")],
+        reshape=lambda row: row.select(
+            F.col(f"{prefix}_rows").alias("row_count"), F.lit(n_cols).cast("int").alias("column_count")
+        ),
+    )
+
+
+def table_shape(df: DataFrame) -> DataFrame:
+    """One row: the number of rows and of columns."""
+    return table_shape_report(df).run(df)
+
+
+def present_counts_report(present_exprs: dict[str, Column], types: dict[str, str], prefix: str = "present") -> Report:
+    names = list(present_exprs)
+    return Report(
+        aggs=[F.count(present_exprs[n]).alias(f"{prefix}{i}") for i, n in enumerate(names)],
+        reshape=lambda row: _long_form(
+            row,
+            [
+                F.struct(
+                    F.lit(i + 1).alias("position"),
+                    F.lit(n).alias("column_name"),
+                    F.lit(types[n]).alias("data_type"),
+                    F.col(f"{prefix}{i}").alias("non_null"),
+                )
+                for i, n in enumerate(names)
+            ],
+        ),
+    )
+
+
 def present_counts(df: DataFrame, present_exprs: dict[str, Column], types: dict[str, str]) -> DataFrame:
     """Schema profile: position, column_name, data_type and the count of present values."""
-    names = list(present_exprs)
-    agg = df.agg(*[F.count(present_exprs[n]).alias(f"n{i}") for i, n in enumerate(names)])
-    return _long_form(
-        agg,
-        [
+    return present_counts_report(present_exprs, types).run(df)
+
+
+def numeric_summary_report(cols: dict[str, Column], prefix: str = "num") -> Report:
+    names = list(cols)
+    return Report(
+        aggs=[
             F.struct(
-                F.lit(i + 1).alias("position"),
                 F.lit(n).alias("column_name"),
-                F.lit(types[n]).alias("data_type"),
-                F.col(f"n{i}").alias("non_null"),
-            )
+                F.count(cols[n]).alias("count"),
+                F.avg(cols[n]).alias("mean"),
+                F.stddev_samp(cols[n]).alias("stddev"),
+                F.min(cols[n]).alias("min"),
+                F.max(cols[n]).alias("max"),
+            ).alias(f"{prefix}{i}")
             for i, n in enumerate(names)
         ],
+        reshape=lambda row: _long_form(row, [F.col(f"{prefix}{i}") for i in range(len(names))]),
     )
 
 
 def numeric_summary(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
     """count, mean, sample stddev, min and max of numeric expressions, one row each."""
-    names = list(cols)
-    agg = df.select(*[cols[n].alias(f"v{i}") for i, n in enumerate(names)]).agg(
-        *[
-            F.struct(
-                F.lit(n).alias("column_name"),
-                F.count(f"v{i}").alias("count"),
-                F.avg(f"v{i}").alias("mean"),
-                F.stddev_samp(f"v{i}").alias("stddev"),
-                F.min(f"v{i}").alias("min"),
-                F.max(f"v{i}").alias("max"),
-            ).alias(f"s{i}")
-            for i, n in enumerate(names)
-        ]
-    )
-    return _long_form(agg, [F.col(f"s{i}") for i in range(len(names))])
+    return numeric_summary_report(cols).run(df)
 
 
-def string_summary(df: DataFrame, cols: list[str], token: str = MISSING_TOKEN) -> DataFrame:
-    """Summary of text columns as a profile shows them: count of present values; mean
-    and sample stddev of the values that read as numbers; lexical min and max."""
-    exprs = {}
+def string_summary_report(cols: list[str], token: str = MISSING_TOKEN, prefix: str = "str") -> Report:
+    aggs = []
     for i, c in enumerate(cols):
         v = present(c, token)
-        exprs[f"t{i}"] = v
-        exprs[f"d{i}"] = F.when(v.rlike(DECIMAL_NUMBER_PATTERN), v.try_cast("double"))
-    agg = df.select(*[e.alias(k) for k, e in exprs.items()]).agg(
-        *[
+        d = F.when(v.rlike(DECIMAL_NUMBER_PATTERN), v.try_cast("double"))
+        aggs.append(
             F.struct(
                 F.lit(c).alias("column_name"),
-                F.count(f"t{i}").alias("count"),
-                F.avg(f"d{i}").alias("mean"),
-                F.stddev_samp(f"d{i}").alias("stddev"),
-                F.min(f"t{i}").alias("min"),
-                F.max(f"t{i}").alias("max"),
-            ).alias(f"s{i}")
-            for i, c in enumerate(cols)
-        ]
-    )
-    return _long_form(agg, [F.col(f"s{i}") for i in range(len(cols))])
+                F.count(v).alias("count"),
+                F.avg(d).alias("mean"),
+                F.stddev_samp(d).alias("stddev"),
+                F.min(v).alias("min"),
+                F.max(v).alias("max"),
+            ).alias(f"{prefix}{i}")
+        )
+    return Report(aggs=aggs, reshape=lambda row: _long_form(row, [F.col(f"{prefix}{i}") for i in range(len(cols))]))
+
+
+def string_summary(df: DataFrame, cols: list[str], token: str = MISSING_TOKEN) -> DataFrame:
+    """Summary of text columns as a profile shows them: count of present values; mean
+    and sample stddev of the values that read as numbers; lexical min and max."""
+    return string_summary_report(cols, token).run(df)
 
 
 def value_counts(df: DataFrame, col: Column | str, name: str | None = None) -> DataFrame:

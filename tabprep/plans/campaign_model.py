@@ -73,7 +73,8 @@ def logistic(reg_param: float = 0.0, **kw) -> LogisticRegression:
 
 def forest(num_trees: int = 20, max_depth: int = 30) -> RandomForestClassifier:
     return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth,
-                                  impurity="entropy", featureSubsetStrategy="sqrt", maxBins=300, seed=FOREST_SEED)
+                                  impurity="entropy", featureSubsetStrategy="sqrt", maxBins=300, seed=FOREST_SEED,
+                                  cacheNodeIds=True)
 
 
 def split_parts(prepared: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
@@ -212,8 +213,9 @@ _RUNS: dict[tuple, TuningResult] = {}
 
 def prepared_table(spark: SparkSession, tables_dir: str) -> str:
     """Location of the prepared table, written by the cleaning job."""
-    path = work_path(spark, "prepared_campaigns", table_path(tables_dir, "campaigns"))
-    campaigns.prepare_campaigns(spark, tables_dir)
+    src = table_path(tables_dir, "campaigns")
+    path = work_path(spark, "prepared_campaigns", src)
+    campaigns.prepare_campaigns_job(spark, src, path)
     return path
 
 

@@ -240,3 +240,10 @@ SELECT * FROM (
   FROM campaigns c) t
 WHERE len(reasons) > 0
 """
+
+SUCCESS_RATE_BY_GOAL_BAND_SQL = f"""
+SELECT CAST(length(CAST(goal AS VARCHAR)) - 1 AS INTEGER) AS goal_band, count(*) AS campaigns,
+       CAST(sum(final_status) AS BIGINT) AS successes, sum(final_status) / count(*) AS success_rate,
+       avg(goal) AS avg_goal
+FROM ({PREPARED_CAMPAIGNS_SQL}) p GROUP BY 1 ORDER BY 1
+"""

@@ -37,8 +37,7 @@ def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- profile of the raw table -------------------------------------------------------
 
 
-def schema_profile(raw: DataFrame, token: str = MISSING_TOKEN) -> DataFrame:
-    """Each column with its type after the integer reads and its count of present values."""
+def schema_profile_report(raw: DataFrame, token: str = MISSING_TOKEN) -> profiling.Report:
     exprs, types = {}, {}
     for name, kind in raw.dtypes:
         if name in cleaning.CAMPAIGN_INT_COLUMNS:
@@ -47,7 +46,12 @@ def schema_profile(raw: DataFrame, token: str = MISSING_TOKEN) -> DataFrame:
             exprs[name], types[name] = present(name, token), "string"
         else:
             exprs[name], types[name] = F.col(name), kind
-    return profiling.present_counts(raw, exprs, types)
+    return profiling.present_counts_report(exprs, types)
+
+
+def schema_profile(raw: DataFrame, token: str = MISSING_TOKEN) -> DataFrame:
+    """Each column with its type after the integer reads and its count of present values."""
+    return schema_profile_report(raw, token).run(raw)
 
 
 def value_count_profile(raw: DataFrame, token: str = MISSING_TOKEN) -> DataFrame:
@@ -57,14 +61,20 @@ def value_count_profile(raw: DataFrame, token: str = MISSING_TOKEN) -> DataFrame
 
 
 def write_profile(raw: DataFrame, profile_path: str) -> None:
-    """Write the profile of a raw campaign table: shape, schema, summaries, frequencies."""
-    reports = {
-        "shape": profiling.table_shape(raw),
-        "schema": schema_profile(raw),
-        "numeric_summary": profiling.numeric_summary(raw, {c: lenient_int(c) for c in SUMMARISED_INT_COLUMNS}),
-        "string_summary": profiling.string_summary(raw, PROFILED_TEXT_COLUMNS),
-        "value_counts": value_count_profile(raw),
+    """Write the profile of a raw campaign table: shape, schema, summaries, frequencies.
+
+    The four summary reports are global aggregates, so they are computed together in
+    one pass whose single result row is kept and split into the reports; the frequency
+    tables take one more pass.
+    """
+    summaries = {
+        "shape": profiling.table_shape_report(raw),
+        "schema": schema_profile_report(raw),
+        "numeric_summary": profiling.numeric_summary_report({c: lenient_int(c) for c in SUMMARISED_INT_COLUMNS}),
+        "string_summary": profiling.string_summary_report(PROFILED_TEXT_COLUMNS),
     }
+    reports = profiling.one_pass_reports(raw, summaries)
+    reports["value_counts"] = value_count_profile(raw)
     for name, report in reports.items():
         parquet_sink(report.coalesce(1), f"{profile_path}/{name}")
 
@@ -79,9 +89,9 @@ def prepare_campaigns_job(
     """Profile a raw campaign export, clean it and write the prepared Parquet table.
 
     ``input_format`` is ``parquet`` or ``csv`` (a CSV export with a header, read with
-    the ``false`` missing-value token).  Returns the prepared table as written.
+    the ``false`` missing-value token; quoted fields may hold line breaks).  Returns the prepared table as written.
     """
-    raw = csv_scan(spark, input_path) if input_format == "csv" else spark.read.parquet(input_path)
+    raw = csv_scan(spark, input_path, multi_line=True) if input_format == "csv" else spark.read.parquet(input_path)
     if profile_path:
         write_profile(raw, profile_path)
     parquet_sink(cleaning.prepare_campaigns(raw), output_path)
@@ -285,3 +295,21 @@ def goal_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def campaign_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.preview(prepared(spark, tables_dir), 20, cleaning.PREPARED_COLUMNS)
+
+
+def success_rate_by_goal_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Success rate of prepared campaigns per order of magnitude of the goal
+    (band k holds goals in [10^k, 10^(k+1))), ascending by band."""
+    p = prepared(spark, tables_dir)
+    band = (F.length(F.col("goal").cast("string")) - 1).alias("goal_band")
+    return (
+        p.groupBy(band)
+        .agg(
+            F.count(F.lit(1)).alias("campaigns"),
+            F.count_if(F.col("final_status") == 1).alias("successes"),
+            F.avg("goal").alias("avg_goal"),
+        )
+        .select("goal_band", "campaigns", "successes",
+                (F.col("successes") / F.col("campaigns")).alias("success_rate"), "avg_goal")
+        .orderBy("goal_band")
+    )

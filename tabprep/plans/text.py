@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabprep.functions.text import blank_quote_runs
 from tabprep.operators import csvlines, sketches, words
 from tabprep.session import fresh_path, work_path
 from tabprep.sources.files import csv_scan_headerless, parquet_sink, text_scan, text_sink
@@ -75,6 +76,16 @@ def repair_csv_job(spark: SparkSession, lines: DataFrame, text_dir: str) -> Data
     return csv_scan_headerless(spark, text_dir, schema=schema)
 
 
+def repair_csv_files(spark: SparkSession, src_path: str, dst_dir: str) -> DataFrame:
+    """Blank quote runs in the lines of CSV text files, save them as a text folder (which
+    must not exist yet) and read that folder back as headerless CSV: ``_c0, _c1, ...``;
+    a header line comes back as a data row."""
+    lines = text_scan(spark, src_path)
+    repaired = lines.select(blank_quote_runs("value").alias("value")).filter(F.col("value") != "")
+    text_sink(repaired, "value", dst_dir)
+    return csv_scan_headerless(spark, dst_dir)
+
+
 def csv_quote_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair_csv_job(spark, read_campaign_csv_lines(spark, tables_dir), fresh_path(spark, "repaired_csv"))
 

@@ -19,9 +19,14 @@ def csv_scan(
     null_token: str = MISSING_TOKEN,
     escape: str | None = None,
     schema: StructType | str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """CSV with a header; every column a string unless a schema is given."""
-    reader = spark.read.option("header", True).option("nullValue", null_token)
+    """CSV with a header; every column a string unless a schema is given.
+
+    ``multi_line`` lets quoted fields hold line breaks (each file is then read whole by
+    one task, so keep it for exports of moderate file size).
+    """
+    reader = spark.read.option("header", True).option("nullValue", null_token).option("multiLine", multi_line)
     if escape is not None:
         reader = reader.option("escape", escape)
     if schema is not None:
@@ -62,8 +67,10 @@ def parquet_sink(df: DataFrame, path: str) -> None:
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write CSV part files with a header, replacing any previous output at the path."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write CSV part files with a header, replacing any previous output at the path.
+    Values are written as they are: no trimming of leading or trailing spaces."""
+    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def text_sink(df: DataFrame, col: str, path: str) -> None:

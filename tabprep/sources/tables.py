@@ -11,17 +11,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a table; a scan that yields fewer splits than the cluster has cores (a small
-    file written as one row group) is spread round-robin so that the per-row work that
-    follows uses every core.  Large inputs already split finely and are left alone."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    cores = spark.sparkContext.defaultParallelism
+def spread(df: DataFrame) -> DataFrame:
+    """A scan that yields fewer splits than the cluster has cores (a small file written as
+    one row group) is spread round-robin so that the per-row work that follows uses every
+    core.  Large inputs already split finely and are left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+        return df.repartition(cores)
     return df
 
 
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
+
+
 def read_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw campaign export records: 14 string columns and ``exported_at``."""
     return read_table(spark, tables_dir, "campaigns")
