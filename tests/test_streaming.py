@@ -109,3 +109,28 @@ def test_word_count_stream_equals_batch(spark, sf0001, scratch):
     got = SW.word_count_stream(spark, land, totals, ckpt, max_files_per_trigger=1)
     want = words.word_count(spark.read.parquet(f"{sf0001}/text_lines.parquet"))
     assert _same(got, want)
+
+
+def test_cover_stream_scores_like_the_saved_model(spark, sf0001, scratch):
+    from pyspark.ml import PipelineModel
+
+    from tabprep.plans import cover, cover_model
+    from tabprep.streaming import cover as SV
+
+    model_path = os.path.join(scratch, "model")
+    cover_model.predict_cover_type_job(spark, f"{sf0001}/cover_train.parquet", f"{sf0001}/cover_test.parquet",
+                                       os.path.join(scratch, "pred"), model_path)
+    staged = _split_files(os.path.join(sf0001, "cover_test.parquet"), os.path.join(scratch, "cells"), 3, None)
+    land = os.path.join(scratch, "landing")
+    os.makedirs(land)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    os.link(staged[0], os.path.join(land, os.path.basename(staged[0])))
+    SV.score_cover_stream(spark, land, model_path, out, ckpt, max_files_per_trigger=1)
+    for p in staged[1:]:
+        os.link(p, os.path.join(land, os.path.basename(p)))
+    got = SV.score_cover_stream(spark, land, model_path, out, ckpt, max_files_per_trigger=1)
+    batch = cover_model.score_cells(PipelineModel.load(model_path),
+                                    cover_model.read_cells(spark, f"{sf0001}/cover_test.parquet"),
+                                    cover.NUMERIC_COLUMNS)
+    assert got.count() == batch.count()
+    assert _same(got, batch)
