@@ -119,7 +119,8 @@ def _tune(train90: DataFrame, estimator, grid_maps: list[tuple[dict, dict]], par
     fit_part, valid_part = tuning.hash_split(train90, TUNE_WEIGHTS, TUNE_SEED, cols=PREPARED_COLUMNS)
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="f1")
     min_dfs = sorted({p["min_df"] for p, _ in grid_maps})
-    fitted = {m: Pipeline(stages=feature_stages(m)).fit(fit_part) for m in min_dfs}
+    with ThreadPoolExecutor(max_workers=len(min_dfs)) as pool:
+        fitted = dict(zip(min_dfs, pool.map(lambda m: Pipeline(stages=feature_stages(m)).fit(fit_part), min_dfs)))
     by_vocab: dict[tuple, list[int]] = {}
     for m in min_dfs:
         by_vocab.setdefault(tuple(getattr(fitted[m].stages[2], "vocabulary", []) or []), []).append(m)

@@ -17,7 +17,7 @@ from tabprep.functions.values import MISSING_TOKEN, lenient_int, present
 from tabprep.operators import cleaning, profiling
 from tabprep.session import work_path
 from tabprep.sources.files import csv_scan, parquet_sink
-from tabprep.sources.tables import read_campaigns, table_path
+from tabprep.sources.tables import read_campaigns, spread, table_path
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +91,7 @@ def prepare_campaigns_job(
     ``input_format`` is ``parquet`` or ``csv`` (a CSV export with a header, read with
     the ``false`` missing-value token; quoted fields may hold line breaks).  Returns the prepared table as written.
     """
-    raw = csv_scan(spark, input_path, multi_line=True) if input_format == "csv" else spark.read.parquet(input_path)
+    raw = spread(csv_scan(spark, input_path, multi_line=True) if input_format == "csv" else spark.read.parquet(input_path))
     if profile_path:
         write_profile(raw, profile_path)
     parquet_sink(cleaning.prepare_campaigns(raw), output_path)
@@ -111,7 +111,7 @@ def prepare_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_campaigns_draft_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """The earlier cleaning variant, written as a Parquet table."""
-    parquet_sink(cleaning.prepare_campaigns_draft(spark.read.parquet(input_path)), output_path)
+    parquet_sink(cleaning.prepare_campaigns_draft(spread(spark.read.parquet(input_path))), output_path)
     return spark.read.parquet(output_path)
 
 
@@ -125,7 +125,7 @@ def campaign_row_validation_job(
 ) -> tuple[DataFrame, DataFrame]:
     """Quarantine raw records that break a cleaning rule; returns (quarantined rows,
     counts per reason), both read from the written quarantine table."""
-    parquet_sink(cleaning.quarantine_campaigns(spark.read.parquet(input_path)), quarantine_path)
+    parquet_sink(cleaning.quarantine_campaigns(spread(spark.read.parquet(input_path))), quarantine_path)
     quarantined = spark.read.parquet(quarantine_path)
     counts = cleaning.reason_counts(quarantined)
     log.info("quarantined rows per reason: %s", sorted(tuple(r) for r in counts.collect()))
