@@ -67,10 +67,27 @@ def test_scores_cover_every_prepared_row(spark, sf001, campaign_run):
 
 
 def test_coefficients_minimise_the_penalised_loss(spark, sf001):
+    import numpy as np
+    from pyspark.ml import Pipeline
+
     rows = M.campaign_logistic_coefficients(spark, sf001).collect()
     names = [r.feature for r in rows]
     assert names[-1] == "intercept" and "goal" in names and "currency2_index" in names
     assert [r.position for r in rows[:-1]] == list(range(len(rows) - 1))
+    data = M.with_label(campaigns.prepared(spark, sf001))
+    feats = Pipeline(stages=M.feature_stages(55)).fit(data).transform(data).select("features", "label").collect()
+    x = np.array([r.features.toArray() for r in feats])
+    y = np.array([r.label for r in feats])
+    w = np.array([r.coefficient for r in rows[:-1]])
+    b = rows[-1].coefficient
+    s = x.std(axis=0, ddof=1)
+    p = 1 / (1 + np.exp(-(x @ w + b)))
+    grad_w = x.T @ (p - y) / len(y) + 0.001 * w * s ** 2
+    grad_b = np.mean(p - y)
+    # Gradient per unit of standardised coefficient, so every feature is on one scale.
+    scaled = np.where(s > 0, grad_w / np.where(s > 0, s, 1), 0.0)
+    assert np.max(np.abs(scaled)) < 1e-5 and abs(grad_b) < 1e-5
+    assert all(w[j] == 0 for j in range(len(w)) if s[j] == 0)
 
 
 def test_vocabulary_ties_break_by_term(spark):
