@@ -93,12 +93,16 @@ def term_counts(df: DataFrame, vocabulary: list[str], key: str = "project_id", t
 
 
 def document_terms(df: DataFrame, key: str = "project_id", terms_col: str = "terms") -> DataFrame:
-    """Each row's distinct terms with their occurrence counts: key, term, tf."""
-    per_term = F.transform(
-        F.array_distinct(F.col(terms_col)),
-        lambda t: F.struct(t.alias("term"), F.size(F.filter(F.col(terms_col), lambda x: x == t)).alias("tf")),
-    )
-    return df.select(key, F.inline(per_term)).select(key, "term", F.col("tf").cast("long"))
+    """Each row's distinct terms with their occurrence counts: key, term, tf.
+
+    Rows get a document number so that copies of a row stay separate documents; the
+    terms are exploded and counted per (document, term).  A document's terms all sit
+    in one task, so partial aggregation collapses them before the shuffle and the work
+    is linear in the document length.
+    """
+    docs = df.select(key, terms_col).withColumn("__doc", F.monotonically_increasing_id())
+    exploded = docs.select("__doc", key, F.explode(terms_col).alias("term"))
+    return exploded.groupBy("__doc", key, "term").agg(F.count(F.lit(1)).alias("tf")).select(key, "term", "tf")
 
 
 # --- the vocabulary as a pipeline stage ---------------------------------------------
