@@ -5,10 +5,16 @@ lowest, exported_at), so merging is associative, commutative and idempotent: the
 result does not depend on row order or batching, and re-merging records that were
 already applied changes nothing.
 
-The stored table is a sequence of immutable versions ``v=<n>`` under one folder, each
-complete once its ``_SUCCESS`` marker exists.  Version n is always computed from the
-newest complete version below n plus the batch, so re-running version n after a
-crash (as a restarted stream does for its last batch) rewrites the same rows.
+The stored table is log-structured, so a merge costs the size of its batch, not of
+the table:
+
+- every merge writes the batch reduced to one record per project as a delta
+  ``deltas/batch=<n>`` (a replay of merge n rewrites the same rows);
+- every ``compact_every`` merges, the newest base and the deltas after it are folded
+  into a new base ``bases/v=<n>``;
+- the current table is the newest base plus the deltas after it, reduced per project.
+
+A folder counts only once its ``_SUCCESS`` marker exists.
 """
 
 from __future__ import annotations
@@ -41,43 +47,67 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions of the stored table whose write completed, ascending."""
-    fs, jvm = _fs(spark, root)
-    base = jvm.org.apache.hadoop.fs.Path(root)
+def _complete(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers n of the complete ``<prefix>=n`` sub-folders, ascending."""
+    fs, jvm = _fs(spark, folder)
+    base = jvm.org.apache.hadoop.fs.Path(folder)
     if not fs.exists(base):
         return []
     out = []
     for status in fs.listStatus(base):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
+        if name.startswith(prefix + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[len(prefix) + 1:]))
     return sorted(out)
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:020d}"
+def _delta_path(root: str, n: int) -> str:
+    return f"{root.rstrip('/')}/deltas/batch={n:020d}"
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = complete_versions(spark, root)
-    return spark.read.parquet(version_path(root, versions[-1])) if versions else None
+def _base_path(root: str, n: int) -> str:
+    return f"{root.rstrip('/')}/bases/v={n:020d}"
+
 
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    """Merge numbers applied to the stored table, ascending."""
+    return _complete(spark, f"{root.rstrip('/')}/deltas", "batch")
+
+
+def current(spark: SparkSession, root: str, upto: int | None = None,
+            bases_before: int | None = None) -> DataFrame | None:
+    """The current table (as of merge ``upto``): newest base plus later deltas, reduced.
+    ``bases_before`` ignores bases from that merge on (a compaction never reads the base
+    it is writing)."""
+    deltas = complete_versions(spark, root)
+    if upto is not None:
+        deltas = [d for d in deltas if d <= upto]
+    if not deltas:
+        return None
+    bases = [b for b in _complete(spark, f"{root.rstrip('/')}/bases", "v")
+             if b <= deltas[-1] and (bases_before is None or b < bases_before)]
+    base = bases[-1] if bases else 0
+    paths = ([_base_path(root, base)] if bases else []) + [_delta_path(root, d) for d in deltas if d > base]
+    if len(paths) == 1 and bases:
+        return spark.read.parquet(paths[0])
+    return latest_records(spark.read.parquet(*paths))
 
-def merge_latest(spark: SparkSession, root: str, updates: DataFrame, version: int | None = None) -> DataFrame:
-    """Upsert records into the stored current-state table as a new version.
 
-    A newer record replaces an older one, an older one never replaces a newer one.
-    Returns the new version as stored.
-    """
-    versions = complete_versions(spark, root)
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    return current(spark, root)
+
+
+def merge_latest(spark: SparkSession, root: str, updates: DataFrame, version: int | None = None,
+                 compact_every: int = 8) -> DataFrame:
+    """Upsert records into the stored current-state table as merge number ``version``
+    (default: the next one).  A newer record replaces an older one, an older one never
+    replaces a newer one.  Returns the current table after the merge."""
+    applied = complete_versions(spark, root)
     if version is None:
-        version = (versions[-1] + 1) if versions else 1
-    base = [v for v in versions if v < version]
-    incoming = latest_records(updates)
-    if base:
-        current = spark.read.parquet(version_path(root, base[-1]))
-        incoming = latest_records(current.unionByName(incoming.select(*current.columns)))
-    target = version_path(root, version)
-    parquet_sink(incoming, target)
-    return spark.read.parquet(target)
+        version = (applied[-1] + 1) if applied else 1
+    parquet_sink(latest_records(updates), _delta_path(root, version))
+    bases = [b for b in _complete(spark, f"{root.rstrip('/')}/bases", "v") if b < version]
+    pending = [d for d in complete_versions(spark, root) if (bases[-1] if bases else 0) < d <= version]
+    if len(pending) >= compact_every:
+        parquet_sink(current(spark, root, upto=version, bases_before=version), _base_path(root, version))
+    return current(spark, root, upto=version)

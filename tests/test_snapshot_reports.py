@@ -66,3 +66,18 @@ def test_snapshot_merge_is_idempotent(spark, sf0001, scratch):
     assert full.exceptAll(again).count() == 0 and again.exceptAll(full).count() == 0
     assert first.count() <= full.count()
     assert snapshot.complete_versions(spark, root) == [1, 2, 3]
+
+
+def test_snapshot_compaction_and_replay(spark, sf0001, scratch):
+    from tabprep.operators import snapshot
+
+    raw = spark.read.parquet(f"{sf0001}/campaigns.parquet")
+    parts = raw.randomSplit([1.0] * 5, seed=5)
+    root = os.path.join(scratch, "current")
+    for i, part in enumerate(parts):
+        snapshot.merge_latest(spark, root, part, version=i + 1, compact_every=2)
+    snapshot.merge_latest(spark, root, parts[3], version=4, compact_every=2)
+    got = snapshot.read_current(spark, root)
+    want = snapshot.latest_records(raw)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert os.path.isdir(os.path.join(root, "bases"))
