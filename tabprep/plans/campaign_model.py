@@ -173,7 +173,7 @@ def tune_forest(prepared: DataFrame, parallelism: int = 4) -> TuningResult:
         ({"min_df": m, "num_trees": t, "max_depth": d}, {rf.numTrees: t, rf.maxDepth: d})
         for m in MIN_DF_GRID for t in FOREST_TREES_GRID for d in FOREST_DEPTH_GRID
     ]
-    results = _tune(train90, rf, grid, parallelism)
+    results = _tune(train90, rf, grid, tuning.concurrent_fit_budget(prepared.sparkSession, parallelism))
     best = _pick(results, ["min_df", "num_trees", "max_depth"])
     model = Pipeline(stages=feature_stages(best["min_df"]) + [forest(best["num_trees"], best["max_depth"])]).fit(
         train90
