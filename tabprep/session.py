@@ -14,14 +14,25 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, read from the session."""
+    """The cluster's shared checkpoint folder, read from the session.
+
+    A local-mode session without one (every task runs on this machine, so a local
+    folder is shared by all of them) gets a new folder of its own; a cluster session
+    without one is an error.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every executor shares"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder that every executor shares"
+            )
+        import tempfile
+
+        d = tempfile.mkdtemp(prefix="tabprep-")
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir() or d
     return d.rstrip("/")
 
 

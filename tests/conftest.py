@@ -21,9 +21,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        d = tempfile.mkdtemp(prefix="tabprep-ckpt-")
-        session.conf.set("spark.checkpoint.dir", d)
-        session.sparkContext.setCheckpointDir(d)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tabprep-ckpt-"))
     yield session
 
 
