@@ -247,3 +247,7 @@ SELECT CAST(length(CAST(goal AS VARCHAR)) - 1 AS INTEGER) AS goal_band, count(*)
        avg(goal) AS avg_goal
 FROM ({PREPARED_CAMPAIGNS_SQL}) p GROUP BY 1 ORDER BY 1
 """
+
+CAMPAIGN_COPY_COUNTS_SQL = """
+SELECT project_id, exported_at, count(*) AS rows FROM campaigns GROUP BY 1, 2 HAVING count(*) > 1
+"""

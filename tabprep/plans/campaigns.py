@@ -313,3 +313,15 @@ def success_rate_by_goal_band(spark: SparkSession, tables_dir: str) -> DataFrame
                 (F.col("successes") / F.col("campaigns")).alias("success_rate"), "avg_goal")
         .orderBy("goal_band")
     )
+
+
+def campaign_copy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export records delivered more than once: one row per (project_id, exported_at)
+    with more than one row, and the number of rows.  Such rows are copies of one record,
+    so this sizes the de-duplication a current-state table performs."""
+    raw = read_campaigns(spark, tables_dir)
+    return (
+        raw.groupBy("project_id", "exported_at")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .filter(F.col("rows") > 1)
+    )

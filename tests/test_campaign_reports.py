@@ -30,6 +30,7 @@ CASES = [
     (P.prepare_campaigns_draft, S.PREPARE_CAMPAIGNS_DRAFT_SQL, False),
     (P.campaign_row_validation, S.CAMPAIGN_ROW_VALIDATION_SQL, False),
     (P.success_rate_by_goal_band, S.SUCCESS_RATE_BY_GOAL_BAND_SQL, True),
+    (P.campaign_copy_counts, S.CAMPAIGN_COPY_COUNTS_SQL, False),
 ]
 
 

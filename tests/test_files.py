@@ -45,3 +45,16 @@ def test_parquet_and_text_sinks(spark, scratch):
     assert files.parquet_scan(spark, os.path.join(scratch, "p")).count() == 1
     files.text_sink(df, "value", os.path.join(scratch, "t"))
     assert sorted(r.value for r in files.text_scan(spark, os.path.join(scratch, "t")).collect()) == ["a", "b"]
+
+
+def test_word_count_of_text_files(spark, sf0001, scratch):
+    from tabprep.operators import words
+
+    lines = spark.read.parquet(f"{sf0001}/text_lines.parquet").select("value")
+    src = os.path.join(scratch, "texts")
+    files.text_sink(lines, "value", src)
+    got = text.word_count_files(spark, src, os.path.join(scratch, "counts"))
+    want = words.word_count(lines)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    top = got.first()
+    assert top["count"] == got.agg({"count": "max"}).first()[0]
