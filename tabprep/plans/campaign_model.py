@@ -214,10 +214,7 @@ _RUNS: dict[tuple, TuningResult] = {}
 
 def prepared_table(spark: SparkSession, tables_dir: str) -> str:
     """Location of the prepared table, written by the cleaning job."""
-    src = table_path(tables_dir, "campaigns")
-    path = work_path(spark, "prepared_campaigns", src)
-    campaigns.prepare_campaigns_job(spark, src, path)
-    return path
+    return campaigns.ensure_prepared(spark, tables_dir)
 
 
 def model_location(spark: SparkSession, tables_dir: str) -> str:

@@ -98,15 +98,36 @@ def prepare_campaigns_job(
     return spark.read.parquet(output_path)
 
 
+# Inputs whose prepared table this session has written, so that later jobs of the same
+# session (training, scoring) read it instead of writing it again.
+_PREPARED: set[tuple] = set()
+
+
+def prepared_location(spark: SparkSession, tables_dir: str) -> str:
+    return work_path(spark, "prepared_campaigns", table_path(tables_dir, "campaigns"))
+
+
 def prepare_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the campaign table into the prepared table the success model trains on."""
     src = table_path(tables_dir, "campaigns")
-    return prepare_campaigns_job(
+    out = prepare_campaigns_job(
         spark,
         src,
-        work_path(spark, "prepared_campaigns", src),
+        prepared_location(spark, tables_dir),
         profile_path=work_path(spark, "campaign_profile", src),
     )
+    _PREPARED.add((id(spark), src))
+    return out
+
+
+def ensure_prepared(spark: SparkSession, tables_dir: str) -> str:
+    """Location of the prepared table, written once per session and input."""
+    src = table_path(tables_dir, "campaigns")
+    path = prepared_location(spark, tables_dir)
+    if (id(spark), src) not in _PREPARED:
+        prepare_campaigns_job(spark, src, path)
+        _PREPARED.add((id(spark), src))
+    return path
 
 
 def prepare_campaigns_draft_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
