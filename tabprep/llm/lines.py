@@ -59,8 +59,9 @@ def line_dedup(
         .where(F.col("n_documents") >= min_documents)
         .select("h1", "h2")
     )
+    # Written out, so that the join can split a line that fills many rows.
     runs = (
-        ranged.join(common, ["h1", "h2"], "left_semi")
+        ranged.join(materialise(common), ["h1", "h2"], "left_semi")
         .withColumn("rank", F.dense_rank().over(Window.partitionBy("doc").orderBy("position")))
         .groupBy("doc", (F.col("position") - F.col("rank")).alias("run"))
         .agg(F.min("position").alias("start"), F.max("position").alias("last"))
