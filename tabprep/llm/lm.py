@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.llm.texts import read_documents
+from tabprep.llm.texts import binary_values, read_documents
 
 END = np.uint64(xxhash.xxh64_intdigest(b"\n"))  # no word is a line break
 WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -42,7 +42,7 @@ def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     words = pa.Array.from_buffers(
         pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(buffer[~white])]
     ).dictionary_encode()
-    known = np.array([xxhash.xxh64_intdigest(w) for w in words.dictionary.to_pylist()], np.uint64)
+    known = np.array([xxhash.xxh64_intdigest(w) for w in binary_values(words.dictionary)], np.uint64)
     ends = np.cumsum([len(text) + 1 for text in texts])
     before = np.concatenate(([0], np.cumsum(starts)))[ends]
     tokens = np.insert(known[words.indices.to_numpy()] if len(words) else np.empty(0, np.uint64), before, END)
@@ -150,7 +150,7 @@ def pair_hashes(tokens: np.ndarray) -> np.ndarray:
     return (before * PAIR_FACTOR ^ tokens) * PROBE_FACTOR
 
 
-def build_filter(texts: DataFrame, n_ranges: int, max_bytes: int, group_bytes: int = 32_000_000) -> CountFilter:
+def build_filter(texts: DataFrame, n_ranges: int, max_bytes: int, group_bytes: int = 16_000_000) -> CountFilter:
     """Count the words and word pairs of all ``texts``, one binary column, into a filter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +191,7 @@ def lm_scores(
     text_col: str = "text",
     smoothing: float = 0.1,
     pair_share: float = 0.5,
-    chunk_bytes: int = 16_000_000,
+    chunk_bytes: int = 8_000_000,
     max_filter_bytes: int = 48_000_000,
 ) -> DataFrame:
     """``(id, n_tokens, n_known, train_tokens, base_score, score)`` of every document.

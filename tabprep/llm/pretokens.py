@@ -15,8 +15,11 @@ from functools import cache
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
+from tabprep.llm.texts import binary_values
+
 # Symbols: what the automaton needs to know about a character.
 SPACE, OTHER_SPACE, LETTER, DIGIT, MARK, APOSTROPHE, SUFFIX, SUFFIX_PAIR = range(8)
 # States: what the piece read so far is.
@@ -50,6 +53,7 @@ STARTS = np.array(
     bool,
 )
 BLOCK = 1 << 20
+GROUP_BYTES = 4 << 20
 
 
 @cache
@@ -135,8 +139,8 @@ def piece_starts(text: str) -> np.ndarray:
     return starts
 
 
-def split_pieces(texts: list[bytes]) -> list[list[bytes]]:
-    """The pieces of each text, scanned together with a line break between them."""
+def cut_pieces(texts: list[bytes]) -> tuple[pa.Array, list[slice]]:
+    """All pieces of ``texts``, scanned together with a line break between them, and each text's part."""
     joined = b"\n".join(texts)
     ends = np.cumsum([len(text) + 1 for text in texts]) - 1
     starts = np.concatenate(([0], ends[:-1] + 1))
@@ -145,12 +149,12 @@ def split_pieces(texts: list[bytes]) -> list[list[bytes]]:
     is_start[byte_at[piece_starts(joined.decode())]] = True
     is_start[starts] = is_start[ends] = True
     cuts = np.flatnonzero(is_start)
-    first, last = np.searchsorted(cuts, starts).tolist(), np.searchsorted(cuts, ends).tolist()
-    cuts = cuts.tolist()
-    return [[joined[x:y] for x, y in zip(cuts[a:b], cuts[a + 1 : b + 1])] for a, b in zip(first, last)]
+    buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(joined)]
+    pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+    return pieces, list(map(slice, np.searchsorted(cuts, starts).tolist(), np.searchsorted(cuts, ends).tolist()))
 
 
-def in_groups(texts: list[bytes], size: int = BLOCK) -> Iterator[list[bytes]]:
+def in_groups(texts: list[bytes], size: int = GROUP_BYTES) -> Iterator[list[bytes]]:
     """``texts`` in runs of about ``size`` bytes; a longer text is a run of its own."""
     group, held = [], 0
     for text in texts:
@@ -179,5 +183,9 @@ class PieceCache(dict):
     def encode_texts(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text, packed."""
         for group in in_groups(texts):
-            for pieces in split_pieces(group):
-                yield b"".join(map(self.__getitem__, pieces))
+            pieces, parts = cut_pieces(group)
+            pieces = pieces.dictionary_encode()
+            packed = list(map(self.__getitem__, binary_values(pieces.dictionary)))
+            at = pieces.indices.to_numpy().tolist()
+            for part in parts:
+                yield b"".join(map(packed.__getitem__, at[part]))

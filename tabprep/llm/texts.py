@@ -44,6 +44,14 @@ def text_function(judge: Callable[[bytes], tuple], schema: str) -> Callable[[Col
     return lambda text: run((F.col(text) if isinstance(text, str) else text).cast("binary"))
 
 
+def binary_values(array: pa.BinaryArray) -> list[bytes]:
+    """The values of a binary array without nulls, faster than ``to_pylist`` for many short ones."""
+    _, offsets, data = array.buffers()
+    cuts = np.frombuffer(offsets, np.int32)[array.offset : array.offset + len(array) + 1].tolist()
+    joined = data.to_pybytes() if data else b""
+    return [joined[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 def shingle_hashes(words: list[bytes], size: int, seed: int = 42) -> np.ndarray:
     """XXH64 of every run of ``size`` words joined by spaces, repeats included.
 
