@@ -23,7 +23,7 @@ from tabprep.llm.texts import materialise, read_documents, shingle_hashes
 UNIT_ROWS = 4096
 
 
-def tune_bands(similarity: float, recall: float, rows: int = 4) -> int:
+def tune_bands(similarity: float, recall: float, rows: int) -> int:
     """The least number of bands of ``rows`` values that finds pairs of ``similarity`` with ``recall``."""
     return ceil(log(1 - recall) / log(1 - similarity**rows))
 
@@ -93,7 +93,7 @@ def repeated_passages(
     Null and empty texts have no paragraphs; repeated rows repeat their paragraphs; other
     columns are ignored; no rows give no rows.
     """
-    rows = 4
+    rows = 3
     bands = tune_bands(similarity, recall, rows)
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
@@ -123,11 +123,11 @@ def repeated_passages(
     place = F.struct("id", "start", "end")
     passages = paragraphs.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("n"))
 
-    keyed = paragraphs.select("node", F.explode("bands").alias("band")).distinct()
+    keyed = paragraphs.groupBy("node").agg(F.any_value("bands").alias("bands")).select("node", F.explode("bands").alias("band"))
     heads = keyed.groupBy(F.col("band").alias("head_band")).agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
     # The members of a band meet in the group of its smallest member, which mostly is the
     # same for all bands of a passage, so their shingles travel once or twice, not once per band.
-    groups = keyed.join(heads, F.col("band") == F.col("head_band")).select("head", "node").distinct()
+    groups = materialise(keyed.join(heads, F.col("band") == F.col("head_band")).select("head", "node").distinct())
     wanted = (
         groups.select("node").distinct().join(passages, "node").groupBy(F.col("first.id").alias("doc"))
         .agg(F.collect_list(F.struct("node", "first.start", "first.end")).alias("wanted"))
@@ -143,7 +143,7 @@ def repeated_passages(
             if rows:
                 yield pa.record_batch(list(map(pa.array, zip(*rows))), ["node", "shingles"])
 
-    sets = (
+    sets = materialise(
         texts.where("text is not null").join(wanted.hint("shuffle_hash"), F.col("id") == F.col("doc"))
         .select("text", "wanted").mapInArrow(fetch, "node long, shingles binary").dropDuplicates(["node"])
     )
