@@ -35,7 +35,7 @@ def remove_quote_runs_with_previous_char(c: Column | str) -> Column:
     """Each character (other than a line break) followed by a run of two or more
     double quotes becomes one space; a run at the start of the text or of a line stays.
     """
-    return F.regexp_replace(_col(c), '[^\\n]"{2,}', " ")
+    return F.regexp_replace(_col(c), '."{2,}', " ")
 
 
 def concat_text(*cols: Column | str) -> Column:

@@ -18,11 +18,11 @@ MISSING_TOKEN = "false"
 
 # An optional sign, ASCII digits, then optionally a dot and more digits; group 1 is the
 # integer part that is kept (truncation toward zero).
-LENIENT_INT_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+LENIENT_INT_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 
 # A whole decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

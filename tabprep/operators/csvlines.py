@@ -20,7 +20,7 @@ _QUOTED_FIELD = '(^|,)"(?:[^"\\\\]++|\\\\.)*+("|$)'
 
 
 def strip_trailing_cr(c):
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def repair_lines(lines: DataFrame) -> DataFrame:

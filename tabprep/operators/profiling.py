@@ -186,7 +186,7 @@ def infer_types(df: DataFrame, cols: list[str], token: str = MISSING_TOKEN) -> D
     aggs = []
     for i, c in enumerate(cols):
         v = present(c, token)
-        is_integer = v.rlike(r"^[+-]?[0-9]+$")
+        is_integer = v.rlike(r"^[+-]?[0-9]+\z")
         aggs += [
             F.count(v).alias(f"p{i}"),
             F.count_if(is_integer & v.try_cast("int").isNotNull()).alias(f"i{i}"),

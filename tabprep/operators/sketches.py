@@ -31,8 +31,8 @@ def _misra_gries(batches, k: int, key: str):
         acc = acc.add(pdf[key].value_counts(), fill_value=0)
         if len(acc) > k:
             cut = acc.nlargest(k + 1).iloc[-1]
-            acc = acc - cut
-            acc = acc[acc > 0]
+            # Values tied at the cut stay with what is left of their counts, which may be 0.
+            acc = (acc.nlargest(k) - cut).clip(lower=0)
     yield pd.DataFrame({key: acc.index.astype(object), "count": acc.values.astype("int64")})
 
 

@@ -43,13 +43,18 @@ def with_terms(df: DataFrame, text_col: str = "text") -> DataFrame:
 def term_statistics(df: DataFrame, terms_col: str = "terms") -> DataFrame:
     """Per term: ``total_count`` (occurrences) and ``doc_freq`` (rows containing it).
 
-    A term's first position in a row's array marks the row once, so both figures come
-    from one exploded pass and one aggregation, with map-side partial sums.
+    A row's terms are sorted, and a term that differs from the one before it marks the
+    row once, so both figures come from one exploded pass and one aggregation, with
+    map-side partial sums.
     """
-    exploded = df.select(F.col(terms_col).alias("__t"), F.posexplode(terms_col).alias("__pos", "term"))
-    first = F.array_position(F.col("__t"), F.col("term")) == F.col("__pos") + 1
-    return exploded.groupBy("term").agg(
-        F.count(F.lit(1)).alias("total_count"), F.count_if(first).alias("doc_freq")
+    ordered = F.array_sort(terms_col)
+    before = F.concat(F.array(F.lit(None).cast("string")), ordered)  # one longer than the terms
+    marked = F.zip_with(ordered, before, lambda t, b: F.struct(t.alias("term"), (~t.eqNullSafe(b)).alias("first")))
+    return (
+        df.select(F.inline(marked))
+        .where(F.col("term").isNotNull())
+        .groupBy("term")
+        .agg(F.count(F.lit(1)).alias("total_count"), F.count_if("first").alias("doc_freq"))
     )
 
 

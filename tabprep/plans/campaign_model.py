@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tabprep.operators import evaluation, features, text_features, tuning
 from tabprep.operators.cleaning import PREPARED_COLUMNS
 from tabprep.plans import campaigns
-from tabprep.session import work_path
+from tabprep.session import fresh_path, versioned_path
 from tabprep.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -218,12 +218,12 @@ def prepared_table(spark: SparkSession, tables_dir: str) -> str:
 
 
 def model_location(spark: SparkSession, tables_dir: str) -> str:
-    return work_path(spark, "campaign_model", table_path(tables_dir, "campaigns"))
+    return versioned_path(spark, "campaign_model", table_path(tables_dir, "campaigns"))
 
 
 def tuned_run(spark: SparkSession, tables_dir: str) -> TuningResult:
     """Train once per session and input; later queries reuse the fitted model."""
-    key = (id(spark), tables_dir, "logistic")
+    key = (spark.sparkContext.applicationId, model_location(spark, tables_dir), "logistic")
     if key not in _RUNS:
         _RUNS[key] = train_campaign_model_job(spark, prepared_table(spark, tables_dir),
                                               model_location(spark, tables_dir))
@@ -264,7 +264,7 @@ def campaign_model_persist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the tuned model (overwriting), load it in a fresh read, and score the
     held-out rows with both: predictions must be equal."""
     run = tuned_run(spark, tables_dir)
-    path = work_path(spark, "campaign_model_copy", table_path(tables_dir, "campaigns"))
+    path = fresh_path(spark, "campaign_model_copy")
     run.model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
     before = positive_scores(run.model.transform(run.test))
@@ -298,7 +298,7 @@ def campaign_logistic_coefficients(spark: SparkSession, tables_dir: str, reg_par
 
 def campaign_forest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest variant: held-out rows with the probability of success and the prediction."""
-    key = (id(spark), tables_dir, "forest")
+    key = (spark.sparkContext.applicationId, model_location(spark, tables_dir), "forest")
     if key not in _RUNS:
         run = tune_forest(campaigns.prepared(spark, tables_dir))
         scored = run.model.transform(run.test)

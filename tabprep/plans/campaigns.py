@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tabprep.functions.codes import repair_country, validate_currency
 from tabprep.functions.values import MISSING_TOKEN, lenient_int, present
 from tabprep.operators import cleaning, profiling
-from tabprep.session import work_path
+from tabprep.session import fresh_path, versioned_path
 from tabprep.sources.files import csv_scan, parquet_sink
-from tabprep.sources.tables import read_campaigns, spread, table_path
+from tabprep.sources.tables import read_campaigns, table_path
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ def write_profile(raw: DataFrame, profile_path: str) -> None:
     reports = profiling.one_pass_reports(raw, summaries)
     reports["value_counts"] = value_count_profile(raw)
     for name, report in reports.items():
-        parquet_sink(report.coalesce(1), f"{profile_path}/{name}")
+        parquet_sink(report if name == "value_counts" else report.coalesce(1), f"{profile_path}/{name}")
 
 
 def prepare_campaigns_job(
@@ -85,13 +85,19 @@ def prepare_campaigns_job(
     output_path: str,
     profile_path: str | None = None,
     input_format: str = "parquet",
+    multi_line: bool = False,
+    escape: str | None = '"',
+    schema=None,
 ) -> DataFrame:
     """Profile a raw campaign export, clean it and write the prepared Parquet table.
 
     ``input_format`` is ``parquet`` or ``csv`` (a CSV export with a header, read with
-    the ``false`` missing-value token; quoted fields may hold line breaks).  Returns the prepared table as written.
+    the ``false`` missing-value token).  For CSV, ``multi_line`` lets quoted fields hold
+    line breaks, at the cost of one task per file; ``escape`` is the character before a
+    quote inside a quoted field, by default another quote; ``schema`` saves reading the
+    header.  Returns the prepared table as written.
     """
-    raw = csv_scan(spark, input_path, multi_line=True) if input_format == "csv" else spark.read.parquet(input_path)
+    raw = csv_scan(spark, input_path, schema=schema, multi_line=multi_line, escape=escape) if input_format == "csv" else spark.read.parquet(input_path)
     if profile_path:
         write_profile(raw, profile_path)
     parquet_sink(cleaning.prepare_campaigns(raw), output_path)
@@ -104,41 +110,36 @@ _PREPARED: set[tuple] = set()
 
 
 def prepared_location(spark: SparkSession, tables_dir: str) -> str:
-    return work_path(spark, "prepared_campaigns", table_path(tables_dir, "campaigns"))
+    return versioned_path(spark, "prepared_campaigns", table_path(tables_dir, "campaigns"))
 
 
 def prepare_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the campaign table into the prepared table the success model trains on."""
     src = table_path(tables_dir, "campaigns")
-    out = prepare_campaigns_job(
-        spark,
-        src,
-        prepared_location(spark, tables_dir),
-        profile_path=work_path(spark, "campaign_profile", src),
-    )
-    _PREPARED.add((id(spark), src))
-    return out
+    out, profile = (fresh_path(spark, job) for job in ("prepared_campaigns", "campaign_profile"))
+    return prepare_campaigns_job(spark, src, out, profile_path=profile)
 
 
 def ensure_prepared(spark: SparkSession, tables_dir: str) -> str:
     """Location of the prepared table, written once per session and input."""
     src = table_path(tables_dir, "campaigns")
     path = prepared_location(spark, tables_dir)
-    if (id(spark), src) not in _PREPARED:
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _PREPARED:
         prepare_campaigns_job(spark, src, path)
-        _PREPARED.add((id(spark), src))
+        _PREPARED.add(key)
     return path
 
 
 def prepare_campaigns_draft_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """The earlier cleaning variant, written as a Parquet table."""
-    parquet_sink(cleaning.prepare_campaigns_draft(spread(spark.read.parquet(input_path))), output_path)
+    parquet_sink(cleaning.prepare_campaigns_draft(spark.read.parquet(input_path)), output_path)
     return spark.read.parquet(output_path)
 
 
 def prepare_campaigns_draft(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = table_path(tables_dir, "campaigns")
-    return prepare_campaigns_draft_job(spark, src, work_path(spark, "prepared_campaigns_draft", src))
+    return prepare_campaigns_draft_job(spark, src, fresh_path(spark, "prepared_campaigns_draft"))
 
 
 def campaign_row_validation_job(
@@ -146,7 +147,7 @@ def campaign_row_validation_job(
 ) -> tuple[DataFrame, DataFrame]:
     """Quarantine raw records that break a cleaning rule; returns (quarantined rows,
     counts per reason), both read from the written quarantine table."""
-    parquet_sink(cleaning.quarantine_campaigns(spread(spark.read.parquet(input_path))), quarantine_path)
+    parquet_sink(cleaning.quarantine_campaigns(spark.read.parquet(input_path)), quarantine_path)
     quarantined = spark.read.parquet(quarantine_path)
     counts = cleaning.reason_counts(quarantined)
     log.info("quarantined rows per reason: %s", sorted(tuple(r) for r in counts.collect()))
@@ -155,7 +156,7 @@ def campaign_row_validation_job(
 
 def campaign_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = table_path(tables_dir, "campaigns")
-    quarantined, _ = campaign_row_validation_job(spark, src, work_path(spark, "campaign_quarantine", src))
+    quarantined, _ = campaign_row_validation_job(spark, src, fresh_path(spark, "campaign_quarantine"))
     return quarantined
 
 

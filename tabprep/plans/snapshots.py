@@ -9,25 +9,22 @@ from tabprep.functions.time import utc_date
 from tabprep.functions.values import lenient_int
 from tabprep.operators import sketches, snapshot
 from tabprep.plans import campaigns
-from tabprep.session import work_path
-from tabprep.sources.tables import read_campaigns, table_path
+from tabprep.session import fresh_path
+from tabprep.sources.tables import read_campaigns
 
 # Quantile levels of the goal report.
 GOAL_QUANTILES = [0.25, 0.5, 0.75, 0.99]
 
 
-def snapshot_location(spark: SparkSession, tables_dir: str) -> str:
-    return work_path(spark, "campaign_current", table_path(tables_dir, "campaigns"))
-
-
 def campaign_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all export records into the stored current-state table and return it."""
-    return snapshot.merge_latest(spark, snapshot_location(spark, tables_dir), read_campaigns(spark, tables_dir))
+    """Merge all export records into a new current-state table and return it."""
+    return snapshot.merge_latest(spark, fresh_path(spark, "campaign_current"), read_campaigns(spark, tables_dir))
 
 
 def launches_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projects per UTC launch month, from the latest record of each project."""
-    latest = snapshot.latest_records(read_campaigns(spark, tables_dir))
+    needed = ["project_id", "exported_at", "state_changed_at", "launched_at", "final_status", "goal"]
+    latest = snapshot.latest_records(read_campaigns(spark, tables_dir).select(needed))
     launched = lenient_int("launched_at")
     month = F.date_format(utc_date(launched), "yyyy-MM")
     return (

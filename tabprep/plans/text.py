@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.text import blank_quote_runs
 from tabprep.operators import csvlines, sketches, words
-from tabprep.session import fresh_path, work_path
+from tabprep.session import fresh_path
 from tabprep.sources.files import csv_scan_headerless, parquet_sink, text_scan, text_sink
 from tabprep.sources.tables import read_campaign_csv_lines, read_text_lines, table_path
 
@@ -27,7 +27,7 @@ def word_count_files(spark: SparkSession, text_path: str, output_path: str) -> D
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every space-separated word of the text lines."""
     src = table_path(tables_dir, "text_lines")
-    return word_count_job(read_text_lines(spark, tables_dir), work_path(spark, "word_counts", src))
+    return word_count_job(read_text_lines(spark, tables_dir), fresh_path(spark, "word_counts"))
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -71,9 +71,10 @@ def repair_csv_job(spark: SparkSession, lines: DataFrame, text_dir: str) -> Data
     Each saved line carries its file path and line number as two leading CSV fields,
     so the parsed rows keep their keys.
     """
-    text_sink(csvlines.keyed_csv_text(csvlines.repair_lines(lines)), "value", text_dir)
+    repaired = csvlines.repair_lines(lines).withColumn("value", csvlines.strip_trailing_cr("value"))
+    text_sink(csvlines.keyed_csv_text(repaired), "value", text_dir)
     schema = "file_path string, line_no bigint, " + csvlines.positional_schema()
-    return csv_scan_headerless(spark, text_dir, schema=schema)
+    return csv_scan_headerless(spark, text_dir, schema=schema, line_break="\n")
 
 
 def repair_csv_files(spark: SparkSession, src_path: str, dst_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -45,3 +46,23 @@ def work_path(spark: SparkSession, job: str, *keys: str) -> str:
 def fresh_path(spark: SparkSession, job: str) -> str:
     """A new, never used folder for one run of a job."""
     return f"{shared_dir(spark)}/tabprep/{job}/run-{uuid.uuid4().hex}"
+
+
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """Changes whenever the files under ``paths`` do: a hash of their names, sizes and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return str(tuple(files.agg(F.count("path"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()))
+
+
+def versioned_path(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A folder for what a job derives from ``inputs``, another one once they change."""
+    return work_path(spark, job, *inputs, input_version(spark, *inputs))
+
+
+def path_status(spark: SparkSession, path: str) -> str:
+    """``folder``, ``file`` or ``missing``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(location):
+        return "missing"
+    return "folder" if files.getFileStatus(location).isDirectory() else "file"

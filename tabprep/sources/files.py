@@ -44,9 +44,15 @@ def csv_scan_inferred(
     return reader.csv(path)
 
 
-def csv_scan_headerless(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """CSV without a header: positional columns ``_c0, _c1, ...``; a header line is data."""
+def csv_scan_headerless(spark: SparkSession, path: str, schema: StructType | str | None = None,
+                        line_break: str | None = None) -> DataFrame:
+    """CSV without a header: positional columns ``_c0, _c1, ...``; a header line is data.
+
+    Lines end at any of the usual line breaks, or only at ``line_break`` if it is given.
+    """
     reader = spark.read
+    if line_break is not None:
+        reader = reader.option("lineSep", line_break)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

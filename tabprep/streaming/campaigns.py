@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tabprep.functions.time import utc_date
 from tabprep.functions.values import lenient_int
 from tabprep.operators import cleaning, snapshot
-from tabprep.session import work_path
+from tabprep.session import fresh_path
 from tabprep.sources.files import parquet_sink
-from tabprep.streaming.common import file_stream, run_to_end, use_rocksdb_state
+from tabprep.streaming.common import file_stream, run_to_end, table_stream_source, use_rocksdb_state
 
 LATE_AFTER_SECONDS = 30 * 86400
 
@@ -114,32 +114,30 @@ def daily_counts_table(spark: SparkSession, table_dir: str) -> DataFrame:
 # --- registered queries over the campaign table -------------------------------------------
 
 
-# Version of the checkpoint and output layout of the registered streams; a change to a
-# stream's stateful plan takes a new value so that it starts from a fresh checkpoint.
-STREAM_LAYOUT = "1"
-
-
-def _paths(spark: SparkSession, tables_dir: str, job: str):
-    base = work_path(spark, job, tables_dir, STREAM_LAYOUT)
+def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
+    base = fresh_path(spark, job)
     return f"{base}/out", f"{base}/checkpoint"
 
 
 def stream_prepare_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _paths(spark, tables_dir, "stream_prepared_campaigns")
-    return prepare_campaigns_stream(spark, tables_dir, out, ckpt, glob="campaigns.parquet")
+    source = table_stream_source(spark, tables_dir, "campaigns")
+    out, ckpt = _paths(spark, "stream_prepared_campaigns")
+    return prepare_campaigns_stream(spark, source["source_dir"], out, ckpt, glob=source.get("glob"))
 
 
 def stream_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _paths(spark, tables_dir, "stream_campaign_current")
-    return latest_snapshot_stream(spark, tables_dir, out, ckpt, glob="campaigns.parquet")
+    source = table_stream_source(spark, tables_dir, "campaigns")
+    out, ckpt = _paths(spark, "stream_campaign_current")
+    return latest_snapshot_stream(spark, source["source_dir"], out, ckpt, glob=source.get("glob"))
 
 
 def stream_late_row_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _paths(spark, tables_dir, "stream_late_rows")
-    return late_row_quarantine_stream(spark, tables_dir, f"{out}/main", f"{out}/quarantine", ckpt,
-                                      glob="campaigns.parquet")
+    source = table_stream_source(spark, tables_dir, "campaigns")
+    out, ckpt = _paths(spark, "stream_late_rows")
+    return late_row_quarantine_stream(spark, source["source_dir"], f"{out}/main", f"{out}/quarantine", ckpt, glob=source.get("glob"))
 
 
 def stream_daily_launch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _paths(spark, tables_dir, "stream_daily_launches")
-    return daily_launch_counts_stream(spark, tables_dir, out, ckpt, glob="campaigns.parquet")
+    source = table_stream_source(spark, tables_dir, "campaigns")
+    out, ckpt = _paths(spark, "stream_daily_launches")
+    return daily_launch_counts_stream(spark, source["source_dir"], out, ckpt, glob=source.get("glob"))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabprep.session import path_status
+from tabprep.sources.tables import table_path
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -24,6 +27,14 @@ def file_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet", glob
     return reader.schema(schema).load(source_dir)
 
 
+def table_stream_source(spark: SparkSession, tables_dir: str, name: str) -> dict:
+    """Where a stream finds a table: its folder of part files, or the one file by name."""
+    path = table_path(tables_dir, name)
+    if path_status(spark, path) == "folder":
+        return {"source_dir": path}
+    return {"source_dir": tables_dir, "glob": f"{name}.parquet"}
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB, off the JVM heap, so large state spills to disk."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)

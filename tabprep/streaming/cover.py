@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.values import present
 from tabprep.plans import cover, cover_model
-from tabprep.session import work_path
-from tabprep.streaming.campaigns import STREAM_LAYOUT
-from tabprep.streaming.common import file_stream, run_to_end
+from tabprep.session import fresh_path, path_status
+from tabprep.streaming.common import file_stream, run_to_end, table_stream_source
 
 
 def score_cover_stream(spark: SparkSession, source_dir: str, model_path: str, output_dir: str,
@@ -27,7 +26,9 @@ def score_cover_stream(spark: SparkSession, source_dir: str, model_path: str, ou
 
 
 def stream_score_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cover_model.cover_run(spark, tables_dir)
-    base = work_path(spark, "stream_cover_scores", tables_dir, STREAM_LAYOUT)
-    return score_cover_stream(spark, tables_dir, cover_model.model_location(spark, tables_dir), f"{base}/out",
-                              f"{base}/checkpoint", glob="cover_test.parquet")
+    model = cover_model.model_location(spark, tables_dir)
+    if path_status(spark, model) == "missing":
+        cover_model.cover_run(spark, tables_dir)
+    base = fresh_path(spark, "stream_cover_scores")
+    source = table_stream_source(spark, tables_dir, "cover_test")
+    return score_cover_stream(spark, model_path=model, output_dir=f"{base}/out", checkpoint_dir=f"{base}/checkpoint", **source)

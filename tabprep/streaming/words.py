@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.operators import words
-from tabprep.session import work_path
-from tabprep.streaming.campaigns import STREAM_LAYOUT
+from tabprep.session import fresh_path
 from tabprep.sources.files import parquet_sink
-from tabprep.streaming.common import file_stream, run_to_end, use_rocksdb_state
+from tabprep.streaming.common import file_stream, run_to_end, table_stream_source, use_rocksdb_state
 
 
 def word_count_stream(spark: SparkSession, source_dir: str, totals_dir: str, checkpoint_dir: str,
@@ -37,5 +36,6 @@ def current_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
 
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = work_path(spark, "stream_word_counts", tables_dir, STREAM_LAYOUT)
-    return word_count_stream(spark, tables_dir, f"{base}/totals", f"{base}/checkpoint", glob="text_lines.parquet")
+    base = fresh_path(spark, "stream_word_counts")
+    source = table_stream_source(spark, tables_dir, "text_lines")
+    return word_count_stream(spark, totals_dir=f"{base}/totals", checkpoint_dir=f"{base}/checkpoint", **source)
