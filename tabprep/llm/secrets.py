@@ -11,6 +11,8 @@ running sums of their lengths, so only matches are shuffled, never texts.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ LONG_TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 RULES = {"assign": ASSIGN, "access": ACCESS, "hex": HEX}
 MIN_ASSIGNED = 12
 CANDIDATE = "random"
+ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 WORD = r"[A-Za-z_]{6,}"
 
 
@@ -42,21 +45,32 @@ def transitions(strings: DataFrame) -> DataFrame:
     return strings.where(F.char_length("value") > 1).withColumn("pair", F.explode(pairs))
 
 
-def markov_ratios(samples: DataFrame, smoothing: float = 0.5) -> DataFrame:
-    """``(pair, ratio)``: how much likelier a transition is in random strings.
+def markov_ratios(samples: DataFrame, weight: float = 5.0, uniform: tuple[float, float] = (0.5, 0.02)) -> DataFrame:
+    """``(pair, ratio)`` for every pair of token characters: how much likelier it is in random strings.
 
-    ``samples`` holds ``(value, is_random)``.  Pairs seen in neither model are absent; at
-    most 65 squared rows come back for the characters of tokens.
+    ``samples`` holds ``(value, is_random)``.  A transition's share after its first
+    character is mixed, as if seen ``weight`` times, with the share of its second character
+    anywhere, and that with an even share for all characters, by ``uniform`` for random and
+    for ordinary strings: random ones are even by nature, whatever the samples show.
     """
-    counted = transitions(samples).groupBy("pair").agg(
+    counted = transitions(samples).groupBy(F.col("pair").alias("seen")).agg(
         F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary")
     )
-    same_first = Window.partitionBy(F.left("pair", F.lit(1)))
+    letters = F.array(*map(F.lit, ALPHABET))
+    every = (
+        samples.sparkSession.range(1).select(F.explode(letters).alias("a")).withColumn("b", F.explode(letters))
+        .withColumn("pair", F.concat("a", "b"))
+    )
+    table = every.join(counted, F.col("pair") == F.col("seen"), "left").fillna(0, ["random", "ordinary"])
+    first, second, whole = Window.partitionBy("a"), Window.partitionBy("b"), Window.partitionBy(F.length("pair"))
 
-    def log_share(kind: str) -> Column:
-        return F.log((F.col(kind) + smoothing) / (F.sum(kind).over(same_first) + smoothing * 65))
+    def log_share(kind: str, even: float) -> Column:
+        n = F.col(kind)
+        anywhere = F.sum(n).over(second) / F.greatest(F.sum(n).over(whole), F.lit(1))
+        back_off = (1 - even) * anywhere + even / len(ALPHABET)
+        return F.log((n + weight * back_off) / (F.sum(n).over(first) + weight))
 
-    return counted.select("pair", (log_share("random") - log_share("ordinary")).alias("ratio"))
+    return table.select("pair", (log_share("random", uniform[0]) - log_share("ordinary", uniform[1])).alias("ratio"))
 
 
 def secret_spans(
