@@ -55,21 +55,3 @@ def score_grid(models: list, valid: DataFrame, evaluator, parallelism: int = 4)
     """Evaluate each fitted model on the validation rows."""
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(models)))) as pool:
         return list(pool.map(lambda m: float(evaluator.evaluate(m.transform(valid))), models))
-
-
-def concurrent_fit_budget(spark, requested: int, max_bins: int = 300) -> int:
-    """How many tree-model fits to run at once.
-
-    In local mode the executors share the driver's heap, so the number is capped by
-    ``spark.driver.memory``: a fit aggregates node statistics in proportion to its bin
-    count, up to the forest's 256 MB cap at 300 bins.  On a cluster the requested number
-    stands.
-    """
-    conf = spark.sparkContext.getConf()
-    if not conf.get("spark.master", "").startswith("local"):
-        return requested
-    text = conf.get("spark.driver.memory", "1g").strip().lower()
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    mb = float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / (1024 * 1024)
-    per_fit_mb = max(32.0, 256.0 * min(max_bins, 300) / 300)
-    return max(1, min(requested, int(mb // per_fit_mb)))
