@@ -26,7 +26,7 @@ RULES = {"assign": ASSIGN, "access": ACCESS, "hex": HEX}
 MIN_ASSIGNED = 12
 CANDIDATE = "random"
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
-WORD = r"[A-Za-z_]{6,}"
+WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z_]{6,}(?![A-Za-z0-9+/_=-])"  # not part of a longer token
 
 
 def matches(text: Column, kind: str, pattern: str) -> Column:
