@@ -86,7 +86,7 @@ def prepare_campaigns_job(
     profile_path: str | None = None,
     input_format: str = "parquet",
     multi_line: bool = False,
-    escape: str | None = '"',
+    escape: str | None = None,
     schema=None,
 ) -> DataFrame:
     """Profile a raw campaign export, clean it and write the prepared Parquet table.
@@ -94,7 +94,7 @@ def prepare_campaigns_job(
     ``input_format`` is ``parquet`` or ``csv`` (a CSV export with a header, read with
     the ``false`` missing-value token).  For CSV, ``multi_line`` lets quoted fields hold
     line breaks, at the cost of one task per file; ``escape`` is the character before a
-    quote inside a quoted field, by default another quote; ``schema`` saves reading the
+    quote inside a quoted field, a backslash unless given; ``schema`` saves reading the
     header.  Returns the prepared table as written.
     """
     raw = csv_scan(spark, input_path, schema=schema, multi_line=multi_line, escape=escape) if input_format == "csv" else spark.read.parquet(input_path)

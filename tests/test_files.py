@@ -11,7 +11,7 @@ def test_campaign_csv_round_trip_prepares_the_same_rows(spark, sf001, scratch):
     files.csv_sink(raw, csv_dir)
     files.csv_sink(raw, csv_dir)  # replaces the earlier output
     got = campaigns.prepare_campaigns_job(spark, csv_dir, os.path.join(scratch, "prepared"),
-                                          profile_path=os.path.join(scratch, "profile"), input_format="csv")
+                                          profile_path=os.path.join(scratch, "profile"), input_format="csv", multi_line=True)
     want = cleaning.prepare_campaigns(raw)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     shape = spark.read.parquet(os.path.join(scratch, "profile", "shape")).first()

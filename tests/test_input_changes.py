@@ -84,6 +84,6 @@ def test_csv_with_doubled_quotes_prepares(spark, sf0001, tmp_path):
     raw = spark.read.parquet(f"{sf0001}/campaigns.parquet").limit(50).drop("exported_at")
     raw = raw.withColumn("desc", F.lit('say "hello", twice'))
     raw.write.option("header", True).option("escape", '"').option("nullValue", "false").csv(str(tmp_path / "csv"))
-    from_csv = campaigns.prepare_campaigns_job(spark, str(tmp_path / "csv"), str(tmp_path / "a"), input_format="csv")
+    from_csv = campaigns.prepare_campaigns_job(spark, str(tmp_path / "csv"), str(tmp_path / "a"), input_format="csv", escape='"')
     assert from_csv.count() > 0
     assert from_csv.where(F.col("text").contains('say "hello", twice')).count() == from_csv.count()
