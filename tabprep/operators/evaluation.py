@@ -3,7 +3,7 @@ be checked exactly against SQL."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,6 +34,16 @@ def weighted_f1(df: DataFrame, label: str, prediction: str) -> DataFrame:
     )
 
 
+def binary_weighted_f1(label: Column, prediction: Column) -> Column:
+    """The same figure for labels 0 and 1 as an aggregate, for any grouping."""
+    parts = []
+    for c in (0, 1):
+        labelled, predicted = F.count_if(label == c), F.count_if(prediction == c)
+        correct = F.count_if((label == c) & (prediction == c))
+        parts.append(F.coalesce(F.try_divide(2 * correct, labelled + predicted), F.lit(0.0)) * labelled)
+    return F.try_divide(parts[0] + parts[1], F.count("*"))
+
+
 def accuracy(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """One row: rows, correct predictions and their share."""
     hit = (F.col(label).cast("double") == F.col(prediction).cast("double")).cast("long")

@@ -26,6 +26,7 @@ from tabprep.operators import evaluation, features, text_features, tuning
 from tabprep.operators.cleaning import PREPARED_COLUMNS
 from tabprep.plans import campaigns
 from tabprep.session import fresh_path, versioned_path
+from tabprep.sources.files import parquet_sink
 from tabprep.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -42,14 +43,16 @@ VOCAB_SIZE = 3
 DECISION_THRESHOLD = 0.3
 CODE_COLUMNS = ["country2", "currency2"]
 NUMERIC_FEATURES = ["days_campaign", "hours_prepa", "goal"]
+LOG_GOAL_FEATURES = ["days_campaign", "hours_prepa", "log_goal"]
 FOREST_SEED = 42
 
 
 def with_label(prepared: DataFrame) -> DataFrame:
-    return prepared.withColumn("label", F.col("final_status").cast("double"))
+    """Prepared rows with the label as a number and the natural logarithm of the goal."""
+    return prepared.withColumns({"label": F.col("final_status").cast("double"), "log_goal": F.log("goal")})
 
 
-def feature_stages(min_df: int) -> list:
+def feature_stages(min_df: int, numeric: list[str] = NUMERIC_FEATURES) -> list:
     """Tokens, stop words, top-terms counts, code indexes and the assembled vector."""
     return [
         text_features.tokenizer("text", "tokens"),
@@ -57,7 +60,7 @@ def feature_stages(min_df: int) -> list:
         text_features.TopTermsVocabulary(inputCol="terms", outputCol="tf", minDF=min_df, vocabSize=VOCAB_SIZE),
         StringIndexer(inputCols=CODE_COLUMNS, outputCols=[f"{c}_index" for c in CODE_COLUMNS],
                       handleInvalid="keep", stringOrderType="frequencyDesc"),
-        VectorAssembler(inputCols=["tf", *NUMERIC_FEATURES, *[f"{c}_index" for c in CODE_COLUMNS]],
+        VectorAssembler(inputCols=["tf", *numeric, *[f"{c}_index" for c in CODE_COLUMNS]],
                         outputCol="features"),
     ]
 
@@ -83,6 +86,12 @@ def split_parts(prepared: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame,
     return train, test
 
 
+def tuning_parts(train90: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The seeded 70/30 split of the training part into fitting and validation rows."""
+    fit_part, valid_part = tuning.hash_split(train90, TUNE_WEIGHTS, TUNE_SEED, cols=PREPARED_COLUMNS)
+    return fit_part, valid_part
+
+
 def split_labels(prepared: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     u = tuning.row_fraction(prepared, seed, PREPARED_COLUMNS)
     return prepared.select("project_id", F.when(u < HOLDOUT_WEIGHTS[0], "train").otherwise("test").alias("part"))
@@ -109,18 +118,19 @@ class TuningResult:
     held_out: DataFrame = field(default=None)
 
 
-def _tune(train90: DataFrame, estimator, grid_maps: list[tuple[dict, dict]], parallelism: int) -> list[dict]:
+def _tune(train90: DataFrame, estimator, grid_maps: list[tuple[dict, dict]], parallelism: int,
+          numeric: list[str] = NUMERIC_FEATURES) -> list[dict]:
     """Holdout tuning.  ``grid_maps`` pairs a point description with estimator params.
 
     The feature chain is fitted once per min_df; min_df values whose fitted vocabulary
     is the same give the same features, so their grid is fitted and scored once and the
     scores are shared.  Distinct feature chains are tuned concurrently.
     """
-    fit_part, valid_part = tuning.hash_split(train90, TUNE_WEIGHTS, TUNE_SEED, cols=PREPARED_COLUMNS)
+    fit_part, valid_part = tuning_parts(train90)
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="f1")
     min_dfs = sorted({p["min_df"] for p, _ in grid_maps})
     with ThreadPoolExecutor(max_workers=len(min_dfs)) as pool:
-        fitted = dict(zip(min_dfs, pool.map(lambda m: Pipeline(stages=feature_stages(m)).fit(fit_part), min_dfs)))
+        fitted = dict(zip(min_dfs, pool.map(lambda m: Pipeline(stages=feature_stages(m, numeric)).fit(fit_part), min_dfs)))
     by_vocab: dict[tuple, list[int]] = {}
     for m in min_dfs:
         by_vocab.setdefault(tuple(getattr(fitted[m].stages[2], "vocabulary", []) or []), []).append(m)
@@ -150,16 +160,16 @@ def _pick(results: list[dict], keys: list[str]) -> dict:
     return sorted(results, key=lambda r: (-r["f1"], *[r[k] for k in keys]))[0]
 
 
-def tune_logistic(prepared: DataFrame, parallelism: int = 4) -> TuningResult:
+def tune_logistic(prepared: DataFrame, parallelism: int = 4, numeric: list[str] = NUMERIC_FEATURES) -> TuningResult:
     """Tune min_df x regParam on a 70/30 split of the 90% part, refit the best on the 90%."""
     data = with_label(prepared)
     train90, test10 = split_parts(data)
     train90 = train90.persist(StorageLevel.MEMORY_AND_DISK)
     lr = logistic()
     grid = [({"min_df": m, "reg_param": r}, {lr.regParam: r}) for m in MIN_DF_GRID for r in REG_PARAM_GRID]
-    results = _tune(train90, lr, grid, parallelism)
+    results = _tune(train90, lr, grid, parallelism, numeric)
     best = _pick(results, ["min_df", "reg_param"])
-    model = Pipeline(stages=feature_stages(best["min_df"]) + [logistic(best["reg_param"])]).fit(train90)
+    model = Pipeline(stages=feature_stages(best["min_df"], numeric) + [logistic(best["reg_param"])]).fit(train90)
     return TuningResult(grid=results, best=best, model=model, train=train90, test=test10)
 
 
@@ -187,20 +197,22 @@ def held_out_predictions(result: TuningResult) -> DataFrame:
 
 
 def report(held_out: DataFrame) -> tuple[float, list]:
-    """Held-out weighted F1 and confusion counts, logged (both are small)."""
+    """Held-out weighted F1 and confusion counts, logged beside the F1 of always predicting 0."""
     f1 = evaluation.weighted_f1(held_out, "final_status", "prediction").first()["weighted_f1"]
     cells = evaluation.confusion_counts(held_out, "final_status", "prediction").orderBy("final_status", "prediction")
     counts = [tuple(r) for r in cells.collect()]
-    log.info("held-out weighted F1 %s; counts per (final_status, prediction) %s", f1, counts)
+    baseline = held_out.agg(evaluation.binary_weighted_f1(F.col("final_status"), F.lit(0))).first()[0]
+    log.info("held-out weighted F1 %s, always predicting 0 %s; counts per (final_status, prediction) %s", f1, baseline, counts)
     return f1, counts
 
 
 def train_campaign_model_job(spark: SparkSession, prepared_path: str, model_path: str,
-                             parallelism: int = 4) -> TuningResult:
+                             parallelism: int = 4, numeric: list[str] = NUMERIC_FEATURES) -> TuningResult:
     """Read the prepared table, tune and refit the success model, report held-out F1 and
-    confusion counts, and save the tuned model (overwriting) to ``model_path``."""
+    confusion counts, and save the tuned model (overwriting) to ``model_path``.
+    ``numeric`` names the number features; ``LOG_GOAL_FEATURES`` takes the goal's logarithm."""
     prepared = spark.read.parquet(prepared_path)
-    result = tune_logistic(prepared, parallelism)
+    result = tune_logistic(prepared, parallelism, numeric)
     result.held_out = held_out_predictions(result)
     report(result.held_out)
     result.model.write().overwrite().save(model_path)
@@ -230,6 +242,21 @@ def tuned_run(spark: SparkSession, tables_dir: str) -> TuningResult:
     return _RUNS[key]
 
 
+def goal_log_run(spark: SparkSession, tables_dir: str) -> TuningResult:
+    """The run with the logarithm of the goal, trained once per session and input."""
+    model_path = versioned_path(spark, "campaign_goal_log_model", table_path(tables_dir, "campaigns"))
+    key = (spark.sparkContext.applicationId, model_path, "logistic")
+    if key not in _RUNS:
+        _RUNS[key] = train_campaign_model_job(spark, prepared_table(spark, tables_dir), model_path,
+                                              numeric=LOG_GOAL_FEATURES)
+    return _RUNS[key]
+
+
+def campaign_goal_log_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out predictions of the success model that takes the goal's order of magnitude."""
+    return goal_log_run(spark, tables_dir).held_out
+
+
 def train_campaign_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tuned_run(spark, tables_dir).held_out
 
@@ -333,14 +360,17 @@ def campaign_term_counts(spark: SparkSession, tables_dir: str, min_df: int = 55)
 def campaign_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """tf * ln((N + 1) / (df + 1)) for every term of every prepared document.
 
-    Document frequencies are joined by term.  Adaptive execution measures that side at
+    The counts per document are written out, so the text is tokenised once for them and
+    the document frequencies.  These are joined by term.  Adaptive execution measures that side at
     run time: it is broadcast when small, and a shuffle join otherwise, in which a very
     frequent term's partition is split across tasks.
     """
-    terms = text_features.with_terms(campaigns.prepared(spark, tables_dir))
-    stats = text_features.term_statistics(terms).select("term", "doc_freq")
-    n_docs = terms.count()
-    doc_terms = text_features.document_terms(terms)
+    prepared = campaigns.prepared(spark, tables_dir)
+    n_docs = prepared.count()
+    counted = fresh_path(spark, "document_terms")
+    parquet_sink(text_features.document_terms(text_features.with_terms(prepared)), counted)
+    doc_terms = spark.read.parquet(counted)
+    stats = doc_terms.groupBy("term").agg(F.count("*").alias("doc_freq"))
     idf = F.log(F.lit(float(n_docs + 1)) / (F.col("doc_freq") + 1))
     return doc_terms.join(stats, "term").select("project_id", "term", "tf", (F.col("tf") * idf).alias("weight"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprep.functions.values import lenient_int, present
@@ -129,6 +129,35 @@ def cover_flag_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.filter((F.col("wilderness_ones") != 1) | (F.col("soil_ones") != 1) | (F.col("missing") > 0))
 
 
+def _column_values(cells: DataFrame, side: str) -> DataFrame:
+    pairs = [F.struct(F.lit(c).alias("column_name"), lenient_int(c).alias("value")) for c in NUMERIC_COLUMNS + FLAG_COLUMNS]
+    return cells.select(F.lit(side).alias("side"), F.inline(F.array(*pairs)))
+
+
+def cover_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far training and test cells differ in each survey column.
+
+    ``max_gap`` is the largest distance between the two cumulative distributions
+    (Kolmogorov-Smirnov).  Values are counted first, so the running sums go over distinct
+    values, not cells; copies of a training cell count once.
+    """
+    train = _column_values(read_cover_train(spark, tables_dir).dropDuplicates(["Id"]), "train")
+    counts = train.union(_column_values(read_cover_test(spark, tables_dir), "test")).groupBy("column_name", "value").agg(
+        F.count_if(F.col("side") == "train").alias("train"), F.count_if(F.col("side") == "test").alias("test")
+    )
+    missing = F.col("value").isNull()
+    whole = Window.partitionBy("column_name", missing)
+
+    def share_up_to(side: str) -> Column:
+        return F.try_divide(F.sum(side).over(whole.orderBy("value")), F.sum(side).over(whole))
+
+    def missing_share(side: str) -> Column:
+        return F.try_divide(F.sum(F.when(missing, F.col(side)).otherwise(0)), F.sum(side)).alias(f"{side}_missing")
+
+    gaps = counts.withColumn("gap", F.when(~missing, F.abs(share_up_to("train") - share_up_to("test"))))
+    return gaps.groupBy("column_name").agg(missing_share("train"), missing_share("test"), F.max("gap").alias("max_gap"))
+
+
 def label_dictionary(train: DataFrame) -> DataFrame:
     """Cover label to class index by frequency (ties by label), with row counts."""
     idx = features.frequency_index(labelled(train), {"Cover_Type": F.col("Cover_Type")})

@@ -89,3 +89,26 @@ FROM (SELECT Cover_Type, CASE WHEN e IS NULL THEN '2' WHEN e >= 3050 THEN '1' WH
              AS pred
       FROM (SELECT Cover_Type, {lenient_int_sql('Elevation')} AS e FROM cover_train WHERE Cover_Type IN {_LABELS}) t)
 """
+
+_SURVEY_COLUMNS = [*_NUMERIC, *_FLAGS]
+_SURVEY_VALUES = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, side, {lenient_int_sql(c)} AS x FROM cells" for c in _SURVEY_COLUMNS
+)
+COVER_DRIFT_REPORT_SQL = f"""
+WITH cells AS (
+  SELECT 'train' AS side, {', '.join(_SURVEY_COLUMNS)} FROM (SELECT DISTINCT ON (Id) * FROM cover_train) t
+  UNION ALL SELECT 'test', {', '.join(_SURVEY_COLUMNS)} FROM cover_test),
+readings AS ({_SURVEY_VALUES}),
+shares AS (
+  SELECT v.column_name, v.x,
+         avg(CAST(r.x <= v.x AS INTEGER)) FILTER (WHERE side = 'train') AS train_share,
+         avg(CAST(r.x <= v.x AS INTEGER)) FILTER (WHERE side = 'test') AS test_share
+  FROM (SELECT DISTINCT column_name, x FROM readings WHERE x IS NOT NULL) v
+  JOIN readings r ON r.column_name = v.column_name AND r.x IS NOT NULL
+  GROUP BY v.column_name, v.x)
+SELECT column_name,
+       avg(CAST(x IS NULL AS INTEGER)) FILTER (WHERE side = 'train') AS train_missing,
+       avg(CAST(x IS NULL AS INTEGER)) FILTER (WHERE side = 'test') AS test_missing,
+       (SELECT max(abs(train_share - test_share)) FROM shares s WHERE s.column_name = readings.column_name) AS max_gap
+FROM readings GROUP BY column_name
+"""

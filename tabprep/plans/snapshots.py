@@ -21,6 +21,11 @@ def campaign_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot.merge_latest(spark, fresh_path(spark, "campaign_current"), read_campaigns(spark, tables_dir))
 
 
+def campaign_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of every campaign with the period in which it held."""
+    return snapshot.merge_history(spark, fresh_path(spark, "campaign_history"), read_campaigns(spark, tables_dir))
+
+
 def launches_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projects per UTC launch month, from the latest record of each project."""
     needed = ["project_id", "exported_at", "state_changed_at", "launched_at", "final_status", "goal"]

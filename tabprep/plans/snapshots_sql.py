@@ -10,6 +10,12 @@ SELECT * EXCLUDE (rn) FROM (
 WHERE rn = 1
 """
 
+CAMPAIGN_HISTORY_SQL = f"""
+SELECT *, lead(valid_from) OVER (PARTITION BY project_id ORDER BY valid_from NULLS FIRST) AS valid_to FROM (
+  SELECT DISTINCT ON (project_id, valid_from) *, {lenient_int_sql('state_changed_at')} AS valid_from
+  FROM campaigns ORDER BY project_id, valid_from, exported_at DESC) s
+"""
+
 LAUNCHES_PER_MONTH_SQL = f"""
 SELECT strftime(epoch_ms(CAST({lenient_int_sql('launched_at')} AS BIGINT) * 1000), '%Y-%m') AS launch_month,
        count(*) AS projects,

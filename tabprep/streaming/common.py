@@ -40,9 +40,12 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def run_to_end(writer, path: str | None = None):
-    """Start a query that processes everything available, then stops."""
-    query = writer.trigger(availableNow=True).start(path) if path else writer.trigger(availableNow=True).start()
+def run_to_end(writer, path: str | None = None, trigger: dict | None = None):
+    """Start a query and wait for its end: by default it stops once everything available is
+    processed; with another trigger, such as ``{"processingTime": "1 minute"}``, it runs
+    until it is stopped."""
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    query = writer.start(path) if path else writer.start()
     query.awaitTermination()
     if query.exception():
         raise query.exception()

@@ -14,14 +14,15 @@ from tabprep.streaming.common import file_stream, run_to_end, table_stream_sourc
 
 def score_cover_stream(spark: SparkSession, source_dir: str, model_path: str, output_dir: str,
                        checkpoint_dir: str, glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       schema=None, trigger: dict | None = None) -> DataFrame:
     """Load the saved model (no refit) and append Id and Cover_Type of arriving cells."""
     model = PipelineModel.load(model_path)
-    stream = file_stream(spark, source_dir, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    stream = file_stream(spark, source_dir, glob=glob, max_files_per_trigger=max_files_per_trigger, schema=schema)
     cells = stream.select(*[present(c).alias(c) if t == "string" else F.col(c) for c, t in stream.dtypes])
     scored = cover_model.score_cells(model, cells, cover.NUMERIC_COLUMNS)
     run_to_end(scored.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
-               .outputMode("append"), output_dir)
+               .outputMode("append"), output_dir, trigger)
     return spark.read.parquet(output_dir)
 
 

@@ -12,7 +12,8 @@ from tabprep.streaming.common import file_stream, run_to_end, table_stream_sourc
 
 
 def word_count_stream(spark: SparkSession, source_dir: str, totals_dir: str, checkpoint_dir: str,
-                      glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                      glob: str | None = None, max_files_per_trigger: int | None = None,
+                      schema=None, trigger: dict | None = None) -> DataFrame:
     """Maintain word totals as lines arrive.
 
     The totals live in the streaming state store (RocksDB, partitioned by word); each
@@ -20,14 +21,14 @@ def word_count_stream(spark: SparkSession, source_dir: str, totals_dir: str, che
     Totals only grow, so the current table is the largest total seen per word.
     """
     use_rocksdb_state(spark)
-    stream = file_stream(spark, source_dir, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    stream = file_stream(spark, source_dir, glob=glob, max_files_per_trigger=max_files_per_trigger, schema=schema)
     totals = words.word_count(stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parquet_sink(batch, f"{totals_dir}/batch={batch_id}")
 
     run_to_end(totals.writeStream.outputMode("update").foreachBatch(write)
-               .option("checkpointLocation", checkpoint_dir))
+               .option("checkpointLocation", checkpoint_dir), trigger=trigger)
     return current_totals(spark, totals_dir)
 
 

@@ -17,6 +17,7 @@ CASES = [
     (C.cover_flag_consistency, S.COVER_FLAG_CONSISTENCY_SQL, False),
     (C.cover_label_dictionary, S.COVER_LABEL_DICTIONARY_SQL, False),
     (C.cover_flag_index, S.COVER_FLAG_INDEX_SQL, False),
+    (C.cover_drift_report, S.COVER_DRIFT_REPORT_SQL, False),
     (C.rule_accuracy, S.RULE_ACCURACY_SQL, False),
 ]
 

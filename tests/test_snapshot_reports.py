@@ -9,6 +9,7 @@ from tests.oracle import assert_same, duck
 
 CASES = [
     (snapshots.campaign_latest_snapshot, snapshots_sql.LATEST_RECORDS_SQL, False),
+    (snapshots.campaign_history, snapshots_sql.CAMPAIGN_HISTORY_SQL, False),
     (snapshots.launches_per_month, snapshots_sql.LAUNCHES_PER_MONTH_SQL, True),
     (snapshots.late_export_counts, snapshots_sql.LATE_EXPORT_COUNTS_SQL, False),
     (campaign_model.campaign_category_index, snapshots_sql.CAMPAIGN_CATEGORY_INDEX_SQL, False),
@@ -81,3 +82,24 @@ def test_snapshot_compaction_and_replay(spark, sf0001, scratch):
     want = snapshot.latest_records(raw)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert os.path.isdir(os.path.join(root, "bases"))
+
+
+def test_history_takes_late_records_and_survives_pruning(spark, sf0001, scratch):
+    from tabprep.operators import snapshot
+
+    raw = spark.read.parquet(f"{sf0001}/campaigns.parquet")
+    root = os.path.join(scratch, "history")
+    late_first = raw.orderBy("exported_at", ascending=False).collect()
+    for k in range(5):
+        part = spark.createDataFrame(late_first[k::5], raw.schema)
+        snapshot.merge_history(spark, root, part, compact_every=2)
+    replaced = snapshot.replaced_parts(spark, root)
+    assert replaced
+    for k, path in enumerate(replaced):
+        os.rename(path, os.path.join(scratch, f"old-{k}"))
+    got = snapshot.merge_history(spark, root, raw.limit(30), compact_every=2)
+    want = snapshot.with_periods(snapshot.latest_states(raw))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    last = got.where("valid_to is null").select(raw.columns)
+    latest = snapshot.latest_records(raw)
+    assert last.exceptAll(latest).count() == 0 and latest.exceptAll(last).count() == 0

@@ -68,6 +68,22 @@ def test_latest_snapshot_stream_equals_batch_merge(spark, sf0001, scratch, campa
     assert _same(again, got)
 
 
+def test_country_scoreboard_stream(spark, sf0001, scratch, campaign_stages):
+    land, feed = campaign_stages
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    raw = spark.read.parquet(f"{sf0001}/campaigns.parquet")
+    empty = SC.country_scoreboard_stream(spark, land, table, ckpt, schema=raw.schema)
+    assert empty.count() == 0
+    for k in (2, 6):
+        feed(k)
+        got = SC.country_scoreboard_stream(spark, land, table, ckpt, max_files_per_trigger=1, schema=raw.schema)
+    kept = cleaning.prepare_campaigns(snapshot.latest_records(raw))
+    want = kept.groupBy("country2").agg(F.count("*").alias("projects"), F.count_if(F.col("final_status") == 1).alias("successes"))
+    assert _same(got.drop("backers"), want)
+    assert got.where("backers is null or backers < 0").count() == 0
+    assert _same(SC.stream_country_scoreboard(spark, sf0001), got)
+
+
 def test_late_quarantine_stream(spark, sf0001, scratch, campaign_stages):
     land, feed = campaign_stages
     feed(6)
