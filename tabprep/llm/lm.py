@@ -150,17 +150,18 @@ def pair_hashes(tokens: np.ndarray) -> np.ndarray:
     return (before * PAIR_FACTOR ^ tokens) * PROBE_FACTOR
 
 
-def build_filter(texts: DataFrame, n_ranges: int, max_bytes: int, group_bytes: int = 16_000_000) -> CountFilter:
+def build_filter(texts: DataFrame, n_ranges: int, max_bytes: int, group_bytes: int = 4_000_000) -> CountFilter:
     """Count the words and word pairs of all ``texts``, one binary column, into a filter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            held += [t or b"" for t in batch.column(0).to_pylist()]
-            size += batch.nbytes
-            if size >= group_bytes:
-                yield ranges_of(held)
-                held, size = [], 0
+            for text in batch.column(0).to_pylist():
+                held.append(text or b"")
+                size += len(held[-1])
+                if size >= group_bytes:
+                    yield ranges_of(held)
+                    held, size = [], 0
         if held:
             yield ranges_of(held)
 
