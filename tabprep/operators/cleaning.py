@@ -121,12 +121,13 @@ def campaign_fill_defaults(raw: DataFrame) -> DataFrame:
     return fill_defaults(df, {"goal": -1, "days_campaign": -1, "hours_prepa": -1.0})
 
 
-def _prepared_projection(raw: DataFrame, token: str) -> DataFrame:
+def _prepared_projection(raw: DataFrame, token: str, keys: tuple[str, ...] = ()) -> DataFrame:
     goal = lenient_int("goal")
     final_status = lenient_int("final_status")
     deadline, created, launched = (lenient_int(c) for c in ("deadline", "created_at", "launched_at"))
     name, desc, keywords = (F.lower(present(c, token)) for c in ("name", "desc", "keywords"))
     return raw.select(
+        *keys,
         present("project_id", token).alias("project_id"),
         name.alias("name"),
         desc.alias("desc"),
@@ -154,15 +155,16 @@ def prepared_keep_condition():
     )
 
 
-def prepare_campaigns(raw: DataFrame, token: str = MISSING_TOKEN) -> DataFrame:
+def prepare_campaigns(raw: DataFrame, token: str = MISSING_TOKEN, keys: tuple[str, ...] = ()) -> DataFrame:
     """Clean raw campaign records into the table the success model trains on.
 
     Integers are read leniently, the country is repaired from the currency field,
     invalid currencies are blanked, text is lower-cased and joined, epochs become UTC
     text, and the two durations are derived.  Rows with a negative duration, a goal
-    that is not positive or a label other than 0 and 1 are dropped (NULL fails).
+    that is not positive or a label other than 0 and 1 are dropped (NULL fails).  The
+    columns named in ``keys`` come first, as they are.
     """
-    return _prepared_projection(raw, token).filter(prepared_keep_condition())
+    return _prepared_projection(raw, token, keys).filter(prepared_keep_condition())
 
 
 def prepare_campaigns_draft(raw: DataFrame, token: str = MISSING_TOKEN) -> DataFrame:
@@ -219,18 +221,6 @@ def reason_counts(quarantined: DataFrame) -> DataFrame:
     return quarantined.select(F.explode("reasons").alias("reason")).groupBy("reason").count()
 
 
-def filter_null(df: DataFrame, col: str) -> DataFrame:
-    return df.filter(F.col(col).isNull())
-
-
-def filter_positive(df: DataFrame, col: str) -> DataFrame:
-    return df.filter(F.col(col) > 0)
-
-
-def filter_in(df: DataFrame, col: str, values) -> DataFrame:
-    return df.filter(F.col(col).isin(*values))
-
-
 def filter_sql(df: DataFrame, predicate: str) -> DataFrame:
     """Keep rows satisfying a SQL predicate given as text."""
     return df.filter(predicate)

@@ -157,16 +157,6 @@ def distinct_values(df: DataFrame, cols: list[Column | str]) -> DataFrame:
     return df.select(*cols).dropDuplicates()
 
 
-def top_k(df: DataFrame, by: str, k: int, tie_breaks: list[str] | None = None) -> DataFrame:
-    """The k rows with the largest ``by``, ties broken by the given columns ascending.
-
-    Spark plans an ordered limit as a per-partition top-k followed by a merge, so no
-    full sort of the input happens.
-    """
-    order = [F.desc(by)] + [F.asc_nulls_first(t) for t in (tie_breaks or [])]
-    return df.orderBy(*order).limit(k)
-
-
 def preview(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
     """The first n rows in a total order (NULL first), for inspection."""
     return df.orderBy(*[F.asc_nulls_first(c) for c in order_by]).limit(n)

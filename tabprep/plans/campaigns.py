@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.functions.codes import repair_country, validate_currency
 from tabprep.functions.values import MISSING_TOKEN, lenient_int, present
-from tabprep.operators import cleaning, profiling
+from tabprep.operators import cleaning, csvlines, csvrecords, profiling
 from tabprep.session import fresh_path, versioned_path
 from tabprep.sources.files import csv_scan, parquet_sink
-from tabprep.sources.tables import read_campaigns, table_path
+from tabprep.sources.tables import read_campaign_csv_lines, read_campaigns, table_path
 
 log = logging.getLogger(__name__)
 
@@ -104,6 +105,35 @@ def prepare_campaigns_job(
     return spark.read.parquet(output_path)
 
 
+CAMPAIGN_KEY = "prj[0-9]{12},"
+
+
+def prepare_campaign_exports_job(lines: DataFrame, output_path: str, rejected_path: str) -> DataFrame:
+    """Parse CSV export lines ``(file_path, line_no, value)``, clean the records and write them.
+
+    Unlike a CSV scan, this copes with quotes that a broken record leaves open, and reads one
+    large file with many tasks.  Records that are broken or have the wrong number of fields
+    go to ``rejected_path`` with their file, first line and text.  Returns the prepared
+    table as written, which keeps ``file_path`` and ``line_no``.
+    """
+    columns = csvlines.CAMPAIGN_CSV_HEADER.split(",")
+    records = csvrecords.csv_records(lines, csvlines.CAMPAIGN_CSV_HEADER, CAMPAIGN_KEY).persist(StorageLevel.DISK_ONLY)
+    complete = F.coalesce(F.size("fields") == len(columns), F.lit(False))
+    reason = F.when(F.col("fields").isNull(), "broken_quotes").otherwise("field_count")
+    parquet_sink(records.where(~complete).select("file_path", "line_no", reason.alias("reason"), "record"), rejected_path)
+    keys = ("file_path", "line_no")
+    raw = records.where(complete).select(*keys, *[F.col("fields")[k].alias(c) for k, c in enumerate(columns)])
+    parquet_sink(cleaning.prepare_campaigns(raw, keys=keys), output_path)
+    records.unpersist()
+    return lines.sparkSession.read.parquet(output_path)
+
+
+def prepare_campaign_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared campaigns read from the raw lines of CSV export files."""
+    out, rejected = (fresh_path(spark, job) for job in ("prepared_exports", "rejected_exports"))
+    return prepare_campaign_exports_job(read_campaign_csv_lines(spark, tables_dir), out, rejected)
+
+
 # Inputs whose prepared table this session has written, so that later jobs of the same
 # session (training, scoring) read it instead of writing it again.
 _PREPARED: set[tuple] = set()
