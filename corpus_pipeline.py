@@ -27,20 +27,26 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more documents share; ``n_chars`` follows the text."""
+    """Documents without the lines that ten or more documents share; ``n_chars`` follows the text.
+
+    A document without an id keeps all its lines.
+    """
     kept = drop_common_lines(docs, min_documents=10)
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of every group of near copies."""
+    """The first document of every group of near copies.
+
+    Rows that repeat an id are one document and stay together; rows without an id stay.
+    """
     classes = simhash_near_dedup(docs, shingle_words=4, max_bits=4)
-    first = classes.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    copies = classes.where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_clean_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no window of ten words of any benchmark item."""
+    """Documents that hold no window of ten words of any benchmark item; rows without an id stay."""
     items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet").select("item_id", "text")
     hit = benchmark_overlap(docs, items).where(F.size("hits") > 0).select("doc_id")
     return docs.join(hit, "doc_id", "left_anti").select(docs.columns)

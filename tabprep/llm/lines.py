@@ -109,13 +109,23 @@ def kept_text(text: Column, keep_bitmap: Column) -> Column:
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with ``text`` cut to its kept lines, beside ``n_lines`` and ``n_dropped``."""
-    bitmaps = line_dedup(docs, min_documents, id_col=id_col, text_col=text_col).withColumnRenamed(id_col, "_id")
-    text = F.when(F.col("n_dropped") > 0, kept_text(F.col(text_col), F.col("keep_bitmap")))
+    """``docs`` with ``text`` cut to its kept lines.
+
+    ``_n_lines`` and ``_n_dropped`` are added; other columns stay as they are.  A null text
+    becomes an empty one, and a document without an id keeps all its lines.
+    """
+    bitmaps = line_dedup(docs, min_documents, id_col=id_col, text_col=text_col).toDF("_id", "_n_lines", "_n_dropped", "_keep")
+    text = F.when(F.col("_n_dropped") > 0, kept_text(F.col(text_col), F.col("_keep")))
     return (
-        docs.join(bitmaps.hint("shuffle_hash"), F.col(id_col) == F.col("_id"))
-        .withColumn(text_col, F.coalesce(text, F.col(text_col), F.lit("")))
-        .drop("_id", "keep_bitmap")
+        docs.join(bitmaps.hint("shuffle_hash"), F.col(id_col) == F.col("_id"), "left")
+        .withColumns(
+            {
+                text_col: F.coalesce(text, F.col(text_col), F.lit("")),
+                "_n_lines": F.coalesce("_n_lines", F.size(lines_of(F.col(text_col))).cast("long")),
+                "_n_dropped": F.coalesce("_n_dropped", F.lit(0).cast("long")),
+            }
+        )
+        .drop("_id", "_keep")
     )
 
 
@@ -123,4 +133,6 @@ def document_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines dropped from every document, with a digest of the text that is left."""
     docs = read_documents(spark, tables_dir).select("doc_id", "text")
     left = drop_common_lines(docs, min_documents=10)
-    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return left.select(
+        "doc_id", F.col("_n_lines").alias("n_lines"), F.col("_n_dropped").alias("n_dropped"), F.sha2("text", 256).alias("kept_sha256")
+    )

@@ -90,13 +90,13 @@ def repeated_passages(
     ``similarity`` or more to the next over sets of ``shingle_words`` words, A-Z
     lower-cased.  ``removed`` is false for the first of them by id and position alone.
 
-    Null and empty texts have no paragraphs; repeated rows repeat their paragraphs; other
-    columns are ignored; no rows give no rows.
+    Null and empty texts have no paragraphs; rows without an id are left out; repeated rows
+    repeat their paragraphs; other columns are ignored; no rows give no rows.
     """
     rows = 3
     bands = tune_bands(similarity, recall, rows)
     id_type = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where("id is not null")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -89,7 +89,8 @@ def secret_spans(
     and from the words of about ``sample_documents`` documents, as ordinary identifiers.
 
     Null and empty texts have no spans.  Rows that repeat an id must be copies and come
-    back once.  Other columns are ignored; no rows give no rows.
+    back once; rows without an id come back as one, without spans.  Other columns are
+    ignored; no rows give no rows.
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     patterns = {**RULES, CANDIDATE: LONG_TOKEN}

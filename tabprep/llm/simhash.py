@@ -102,11 +102,12 @@ def simhash_near_dedup(
     equals their own id.  The id must be a 64-bit integer.
 
     Null and empty texts have fingerprint zero and are linked like any other; repeated
-    rows are linked with each other; other columns are ignored; no rows give no rows.
+    rows are linked with each other; a row without an id gets the component of rows with the
+    same fingerprint, or none; other columns are ignored; no rows give no rows.
     """
     own = materialise(docs.select(F.col(id_col).cast("long").alias("node"), fingerprints(text_col, shingle_words).alias("fingerprint")))
     distinct = own.groupBy("fingerprint").agg(F.min("node").alias("node"))
-    found = connected_components(fingerprint_links(distinct, max_bits))
+    found = connected_components(fingerprint_links(distinct.where("node is not null"), max_bits))
     classes = distinct.join(found, "node", "left").select(
         F.col("fingerprint").alias("shared"), F.coalesce("component", "node").alias("component_id")
     )

@@ -45,10 +45,10 @@ def encoder(tokenizer_file: bytes) -> PieceCache:
 class TokenFileWriter:
     """Appends documents to one file of equal-length sequences."""
 
-    def __init__(self, uri: str, length: int, dtype: str):
+    def __init__(self, uri: str, length: int, dtype: str, key_type: pa.DataType):
         self.files, self.path = fs.FileSystem.from_uri(uri)
         self.files.create_dir(os.path.dirname(self.path), recursive=True)
-        self.length, self.dtype = length, np.dtype(dtype)
+        self.length, self.dtype, self.key_type = length, np.dtype(dtype), key_type
         value = pa.from_numpy_dtype(self.dtype)
         self.schema = pa.schema({"ids": pa.list_(value, length), "mask": pa.list_(pa.bool_(), length)})
         self.sink = self.files.open_output_stream(self.path)
@@ -84,7 +84,7 @@ class TokenFileWriter:
         self.writer.close()
         self.sink.close()
         keys, starts, sizes = zip(*self.documents)
-        index = pa.record_batch({"key": pa.array(keys), "start": pa.array(starts), "n_tokens": pa.array(sizes)})
+        index = pa.record_batch({"key": pa.array(keys, self.key_type), "start": pa.array(starts), "n_tokens": pa.array(sizes)})
         with self.files.open_output_stream(self.path + ".index") as sink, pa.ipc.new_file(sink, index.schema) as writer:
             writer.write_batch(index)
 
@@ -138,8 +138,8 @@ def write_token_files(
     whole stream.  A task that runs again writes a file of another name, and only files of
     tasks that succeeded are listed.  ``folder`` must be open to all executors.
 
-    A null or empty text is just the end id; rows that repeat an id follow each other; no
-    rows give no files.  Other columns are ignored.
+    A null or empty text is just the end id; rows that repeat an id follow each other, those
+    without one come first; no rows give no files.  Other columns are ignored.
     """
     with open(tokenizer_path, "rb") as f:
         tokenizer_file = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -151,11 +151,11 @@ def write_token_files(
         for batch in batches:
             texts = [t or b"" for t in batch.column(1).to_pylist()]
             for key, ids in zip(batch.column(0).to_pylist(), cache.encode_texts(texts)):
-                out = out or TokenFileWriter(f"{folder}/{uuid.uuid4().hex}.arrow", sequence_length, cache.dtype)
+                out = out or TokenFileWriter(f"{folder}/{uuid.uuid4().hex}.arrow", sequence_length, cache.dtype, batch.schema[0].type)
                 out.add(key, ids + end)
         if out:
             out.close()
-            yield pa.record_batch({"first": [out.documents[0][0]], "path": [f"{folder}/{os.path.basename(out.path)}"], "n_tokens": [out.total]})
+            yield pa.record_batch({"first": pa.array([out.documents[0][0]], out.key_type), "path": [f"{folder}/{os.path.basename(out.path)}"], "n_tokens": [out.total]})
 
     ordered = docs.select(F.col(id_col), F.col(text_col).cast("binary")).repartitionByRange(id_col).sortWithinPartitions(id_col)
     id_type = docs.schema[id_col].dataType.simpleString()

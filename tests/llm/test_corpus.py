@@ -41,7 +41,7 @@ def docs(spark):
     """Odd texts, near copies and a shared passage, in a table with a clashing extra column."""
     rows = [(k, t, "en" if k % 2 else None, None, None) for k, t in enumerate(DOCS)]
     frame = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    return frame.withColumn("n_words", F.lit("clash")).withColumn("component_id", F.lit("clash")).cache()
+    return frame.withColumn("n_words", F.lit("clash")).withColumn("component_id", F.lit("clash")).withColumn("n_lines", F.lit("clash")).cache()
 
 
 @pytest.fixture(scope="module")
@@ -113,11 +113,11 @@ def test_components_of_a_long_chain(spark):
 
 
 def test_line_dedup(docs, empty):
-    kept = by_id(lines.drop_common_lines(docs.select("doc_id", "text"), min_documents=10))
+    kept = by_id(lines.drop_common_lines(docs, min_documents=10))
     for k, text in enumerate(DOCS):
         own = (text or "").split("\n")
         left = [line for line in own if line.strip(" \t\n\v\f\r") != SHARED]
-        assert (kept[k]["n_lines"], kept[k]["n_dropped"], kept[k]["text"]) == (len(own), len(own) - len(left), "\n".join(left))
+        assert (kept[k]["_n_lines"], kept[k]["_n_dropped"], kept[k]["text"]) == (len(own), len(own) - len(left), "\n".join(left))
     assert lines.line_dedup(empty, 10).count() == 0
 
 
@@ -234,7 +234,7 @@ def test_count_filter_returns_the_power_of_two():
 
 
 def test_pipeline_stages_keep_clean_documents(spark, docs, tmp_path):
-    plain = docs.drop("n_words", "component_id")
+    plain = docs.drop("n_words", "component_id", "n_lines")
     plain.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, prose(15, 30))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     done = by_id(corpus_pipeline.run(spark, str(tmp_path)))
@@ -244,6 +244,25 @@ def test_pipeline_stages_keep_clean_documents(spark, docs, tmp_path):
     assert done[9]["decoded_sha256"] == hashlib.sha256(prose(11, 200).encode()).hexdigest()
 
 
+def test_rows_without_an_id(spark, tmp_path):
+    texts = [prose(30, 80) + "\n" + SHARED, prose(30, 80) + "\n" + SHARED, prose(31, 80)]
+    rows = [(None, t, "en", None, None) for t in texts] + [(7, texts[0], "en", None, None)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    found = simhash.simhash_near_dedup(frame, 4, 4).collect()
+    assert sorted(r["component_id"] or 0 for r in found) == [0, 7, 7, 7]
+    kept = lines.drop_common_lines(frame, min_documents=2).collect()
+    assert sorted(r["_n_dropped"] for r in kept) == [0, 0, 0, 2]
+    assert {r["doc_id"] for r in passages.repeated_passages(frame).collect()} <= {7}
+    assert {r["doc_id"]: r["spans"] for r in secrets.secret_spans(frame).collect()} == {None: [], 7: []}
+    assert lm.lm_scores(frame.withColumn("training", F.lit(None).cast("boolean")), "training").count() == 4
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = tokenfile.write_token_files(frame.where("doc_id is null"), path, str(tmp_path / "files"), end_id=2)
+    assert tokenfile.read_token_files(files).count() == 3
+    spark.createDataFrame([("a", "never seen")], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    frame.write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).where("doc_id is null").count() == 3
+
+
 def test_shingles_of_short_texts():
     assert len(texts.shingle_hashes([], 4)) == 0
     assert texts.shingle_hashes([b"a", b"b"], 4).tolist() == [xxhash.xxh64_intdigest(b"a b", 42)]
