@@ -1,14 +1,9 @@
-"""Language-model scores from a log-frequency Bloom filter, beside an exact unigram score.
+"""Language-model scores of documents, from words alone and from words after the one before.
 
-The filter holds word and word-pair counts in powers of two: an n-gram seen 2**k times or
-more is entered once for each level up to k.  Asking level after level until one is
-missing gives the count back, a little too high at worst, in about a byte per entry.  The
-filter has a fixed largest size and is broadcast.
-
-Exact word counts have no such bound, so they travel by request: documents are dealt into
-chunks, every chunk asks each range of word hashes for the counts of its own distinct
-words, and gets back counts in the order it asked.  Both ways hold a word once per chunk,
-however frequent it is.
+Counts of words and word pairs grow with the corpus, so no task holds them all and they
+travel by request: documents are dealt into chunks, every chunk tells each range of hashes
+its own distinct words and pairs with their counts, and gets back the totals in the order
+it asked.  A word is held once per chunk, however frequent it is.
 """
 
 from __future__ import annotations
@@ -27,10 +22,7 @@ from tabprep.llm.texts import binary_values, read_documents
 
 END = np.uint64(xxhash.xxh64_intdigest(b"\n"))  # no word is a line break
 WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-PAIR_FACTOR, PROBE_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-PROBES = 3
-BITS_PER_ENTRY = 8
-MAX_LEVEL = 40
+PAIR_FACTOR, MIX_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,11 +60,13 @@ def unpack_counts(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.int64)
 
 
-def by_range(hashes: np.ndarray, n_ranges: int) -> Iterator[tuple[int, slice]]:
-    """Each range of hashes with its part of a sorted array."""
+def packed_ranges(grams: np.ndarray, learnt: np.ndarray, n_ranges: int) -> Iterator[tuple[bytes, bytes]]:
+    """For each range of hashes, the distinct n-grams and how often each is among the learnt ones."""
+    distinct, at = np.unique(grams, return_inverse=True)
+    counts = np.bincount(at[learnt], minlength=len(distinct))
     limits = np.array([k * 2**64 // n_ranges for k in range(1, n_ranges)], np.uint64)
-    cuts = [0, *np.searchsorted(hashes, limits).tolist(), len(hashes)]
-    return ((k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])))
+    cuts = [0, *np.searchsorted(distinct, limits).tolist(), len(distinct)]
+    return ((pack(distinct[a:b]), pack_counts(counts[a:b])) for a, b in zip(cuts, cuts[1:]))
 
 
 def total_counts(hashes: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -84,105 +78,10 @@ def total_counts(hashes: list[bytes], counts: list[bytes]) -> tuple[np.ndarray,
     return distinct, totals, np.split(at, np.cumsum([len(p) for p in parts])[:-1])
 
 
-# --- The filter -------------------------------------------------------------------------
-
-
-def probe(hashes: np.ndarray, level: int, bits: np.ndarray | int) -> Iterator[np.ndarray]:
-    """Positions of an n-gram's entry for one level, among ``bits`` bits."""
-    h = hashes ^ np.uint64(level * int(PAIR_FACTOR) % 2**64)
-    for _ in range(PROBES):
-        h = (h ^ h >> np.uint64(29)) * PROBE_FACTOR
-        yield (h >> np.uint64(32)) % np.uint64(bits) if np.isscalar(bits) else (h >> np.uint64(32)) % bits
-
-
-def filter_segment(hashes: np.ndarray, counts: np.ndarray, max_bytes: int) -> tuple[np.ndarray, int]:
-    """The bits for one range of hashes, and the least count entered.
-
-    Counts from 2 on are entered; if they take over ``max_bytes``, the least count doubles
-    until they fit.
-    """
-    levels = np.frexp(counts)[1] - 1
-    least = 1
-    while (entries := int((levels[levels >= least] - least + 1).sum())) * BITS_PER_ENTRY > 8 * max_bytes:
-        least += 1
-    bits = np.zeros(max(64, -(-entries * BITS_PER_ENTRY // 64) * 64), bool)
-    for level in range(least, int(levels.max(initial=0)) + 1):
-        for position in probe(hashes[levels >= level], level, len(bits)):
-            bits[position] = True
-    return np.packbits(bits, bitorder="little"), least
-
-
-class CountFilter:
-    """Approximate n-gram counts; see the module's description."""
-
-    def __init__(self, segments: list[tuple[bytes, int]]):
-        sizes = np.array([len(s) for s, _ in segments], np.uint64) * np.uint64(8)
-        self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
-        self.least = np.array([least for _, least in segments])
-        self.bits = np.frombuffer(b"".join(s for s, _ in segments), np.uint8)
-        self.limits = np.array([k * 2**64 // len(segments) for k in range(1, len(segments))], np.uint64)
-
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """The middle of the power of two that each count lies in; 0 for n-grams not entered."""
-        found = np.zeros(len(hashes))
-        segment = np.searchsorted(self.limits, hashes, side="right")
-        level = self.least[segment]
-        left = np.arange(len(hashes))
-        for _ in range(MAX_LEVEL):
-            for wanted in np.unique(level[left]).tolist():
-                own = left[level[left] == wanted]
-                here = np.ones(len(own), bool)
-                for position in probe(hashes[own], wanted, self.sizes[segment[own]]):
-                    at = self.starts[segment[own]] + position
-                    here &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                found[own[here]] = 1.5 * 2.0**wanted
-                level[own[~here]] = -1
-            left = left[level[left] > 0]
-            level[left] += 1
-            if not len(left):
-                break
-        return found
-
-
 def pair_hashes(tokens: np.ndarray) -> np.ndarray:
     """Hashes of each token with the one before it; the first follows an end token."""
     before = np.concatenate(([END], tokens[:-1]))
-    return (before * PAIR_FACTOR ^ tokens) * PROBE_FACTOR
-
-
-def build_filter(texts: DataFrame, n_ranges: int, max_bytes: int, group_bytes: int = 4_000_000) -> CountFilter:
-    """Count the words and word pairs of all ``texts``, one binary column, into a filter."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                held.append(text or b"")
-                size += len(held[-1])
-                if size >= group_bytes:
-                    yield ranges_of(held)
-                    held, size = [], 0
-        if held:
-            yield ranges_of(held)
-
-    def ranges_of(texts: list[bytes]) -> pa.RecordBatch:
-        tokens, _ = token_hashes(texts)
-        grams, counts = np.unique(np.concatenate((tokens, pair_hashes(tokens))), return_counts=True)
-        parts = [(k, pack(grams[s]), pack_counts(counts[s])) for k, s in by_range(grams, n_ranges) if s.stop > s.start]
-        return pa.record_batch(list(map(pa.array, zip(*parts))), ["range", "hashes", "counts"])
-
-    def segment(key: tuple, table: pa.Table) -> pa.Table:
-        hashes, counts, _ = total_counts(table["hashes"].to_pylist(), table["counts"].to_pylist())
-        bits, least = filter_segment(hashes, counts, max_bytes // n_ranges)
-        return pa.table({"range": [key[0].as_py()], "bits": [bits.tobytes()], "least": [least]})
-
-    counted = texts.mapInArrow(count, "range long, hashes binary, counts binary")
-    segments = counted.groupBy("range").applyInArrow(segment, "range long, bits binary, least long").collect()  # max_bytes
-    found = {r["range"]: (bytes(r["bits"]), r["least"]) for r in segments}
-    return CountFilter([found.get(k, (bytes(8), 1)) for k in range(n_ranges)])
-
-
-# --- Scores -----------------------------------------------------------------------------
+    return (before * PAIR_FACTOR ^ tokens) * MIX_FACTOR
 
 
 def lm_scores(
@@ -193,19 +92,17 @@ def lm_scores(
     smoothing: float = 0.1,
     pair_share: float = 0.5,
     chunk_bytes: int = 8_000_000,
-    max_filter_bytes: int = 48_000_000,
 ) -> DataFrame:
     """``(id, n_tokens, n_known, train_tokens, base_score, score)`` of every document.
 
     Tokens are runs of anything but ASCII white space, A-Z lower-cased, and an end token
     per text.  Rows where the boolean column ``is_training`` is true are learnt from.
-    ``base_score`` is the exact log10 probability under smoothed word counts; ``n_known``
-    counts tokens that occur in training.  ``score`` mixes, by ``pair_share``, the
-    probability of a word after the one before it with that of the word alone, both from
-    the filter's counts.
+    ``base_score`` is the log10 probability under smoothed word counts; ``n_known`` counts
+    tokens that occur in training.  ``score`` mixes, by ``pair_share``, the probability of
+    a word after the one before it with that of the word alone.  Both use the exact counts
+    of all training rows.
 
-    ``chunk_bytes`` bounds what a task holds, ``max_filter_bytes`` what is broadcast; a
-    larger corpus enters only n-grams above a least count, so that the filter still fits.
+    ``chunk_bytes`` bounds what a task holds and does not change the results.
 
     A null or empty text is one end token.  Repeated rows count each time.  Other columns
     are ignored; no rows give no rows.
@@ -216,59 +113,65 @@ def lm_scores(
         F.coalesce(F.col(is_training), F.lit(False)).alias("training"),
     )
     n_chunks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk_bytes + 1
-    shared = docs.sparkSession.sparkContext.broadcast(build_filter(docs.where("training").select("text"), n_chunks, max_filter_bytes))
     dealt = docs.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(n_chunks)))
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         tokens, sizes = token_hashes(table["text"].to_pylist())
-        words, at = np.unique(tokens, return_inverse=True)
         learnt = np.repeat(table["training"].to_numpy(), sizes)
-        counts = np.bincount(at[learnt], minlength=len(words))
-        parts = [(key[0].as_py(), k, pack(words[s]), pack_counts(counts[s])) for k, s in by_range(words, n_chunks)]
-        return pa.table(list(map(pa.array, zip(*parts))), ["chunk", "range", "hashes", "counts"])
+        words, pairs = (packed_ranges(grams, learnt, n_chunks) for grams in (tokens, pair_hashes(tokens)))
+        parts = [(key[0].as_py(), k, *word, *pair) for k, (word, pair) in enumerate(zip(words, pairs))]
+        return pa.table(list(map(pa.array, zip(*parts))), ["chunk", "range", "words", "word_counts", "pairs", "pair_counts"])
 
     def answer(table: pa.Table) -> pa.Table:
-        _, totals, places = total_counts(table["hashes"].to_pylist(), table["counts"].to_pylist())
+        def totals_of(hashes: str, counts: str) -> tuple[np.ndarray, list[bytes]]:
+            _, totals, places = total_counts(table[hashes].to_pylist(), table[counts].to_pylist())
+            return totals, [pack_counts(totals[at]) for at in places]
+
+        totals, word_counts = totals_of("words", "word_counts")
+        _, pair_counts = totals_of("pairs", "pair_counts")
         n = len(table)
         return pa.table(
             {
                 "chunk": table["chunk"],
                 "range": table["range"],
-                "counts": [pack_counts(totals[at]) for at in places],
+                "word_counts": word_counts,
+                "pair_counts": pair_counts,
                 "tokens": np.full(n, totals.sum()),
-                "words": np.full(n, np.count_nonzero(totals)),
+                "distinct": np.full(n, np.count_nonzero(totals)),
             }
         )
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, sizes = token_hashes(texts["text"].to_pylist())
-        words, at = np.unique(tokens, return_inverse=True)
         answers = answers.sort_by("range")
-        counts = np.concatenate([unpack_counts(c) for c in answers["counts"].to_pylist()])
-        n, v = pc.sum(answers["tokens"]).as_py(), pc.sum(answers["words"]).as_py()
-        whole = n + smoothing * (v + 1)
+
+        def counts_of(grams: np.ndarray, column: str) -> np.ndarray:
+            at = np.unique(grams, return_inverse=True)[1]
+            return np.concatenate([unpack_counts(c) for c in answers[column].to_pylist()])[at]
+
+        alone, pairs = counts_of(tokens, "word_counts"), counts_of(pair_hashes(tokens), "pair_counts")
+        n, v = pc.sum(answers["tokens"]).as_py(), pc.sum(answers["distinct"]).as_py()
+        share = (alone + smoothing) / (n + smoothing * (v + 1))
+        before = np.roll(alone, 1)  # the last token is an end token, which the first one follows
+        mixed = pair_share * pairs / np.maximum(before, 1) + (1 - pair_share) * share
         first = np.cumsum(sizes) - sizes
-        base = np.log10((counts + smoothing) / whole)[at]
-
-        model = shared.value
-        pairs, pair_at = np.unique(pair_hashes(tokens), return_inverse=True)
-        alone = model.counts(words)[at]
-        before = np.concatenate(([model.counts(np.array([END]))[0]], alone[:-1]))
-        after = np.minimum(1, model.counts(pairs)[pair_at] / np.maximum(before, 1))
-        mixed = np.log10(pair_share * after + (1 - pair_share) * np.minimum(1, (alone + smoothing) / whole))
         return pa.table(
             {
                 "id": texts["id"],
                 "n_tokens": sizes,
-                "n_known": np.add.reduceat((counts > 0)[at].astype(np.int64), first),
+                "n_known": np.add.reduceat((alone > 0).astype(np.int64), first),
                 "train_tokens": np.full(len(sizes), n),
-                "base_score": np.add.reduceat(base, first),
-                "score": np.add.reduceat(mixed, first),
+                "base_score": np.add.reduceat(np.log10(share), first),
+                "score": np.add.reduceat(np.log10(mixed), first),
             }
         )
 
-    asked = dealt.groupBy("chunk").applyInArrow(ask, "chunk long, range long, hashes binary, counts binary")
-    answered = asked.groupBy("range").applyInArrow(answer, "chunk long, range long, counts binary, tokens long, words long")
+    asked = dealt.groupBy("chunk").applyInArrow(
+        ask, "chunk long, range long, words binary, word_counts binary, pairs binary, pair_counts binary"
+    )
+    answered = asked.groupBy("range").applyInArrow(
+        answer, "chunk long, range long, word_counts binary, pair_counts binary, tokens long, distinct long"
+    )
     id_type = docs.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     scored = dealt.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(score, schema)

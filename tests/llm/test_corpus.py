@@ -211,28 +211,20 @@ def test_language_model_scores(docs, empty):
     found = by_id(lm.lm_scores(frame, "training", chunk_bytes=500_000))
     tokens = [[*(t or "").encode().lower().split(), None] for t in DOCS]
     counts = Counter(t for k, own in enumerate(tokens) if k % 5 for t in own)
+    pairs = Counter(p for k, own in enumerate(tokens) if k % 5 for p in zip([None, *own], own))
     n, v = sum(counts.values()), len(counts)
     for k, own in enumerate(tokens):
-        base = sum(np.log10((counts[t] + 0.1) / (n + 0.1 * (v + 1))) for t in own)
+        alone = [(counts[t] + 0.1) / (n + 0.1 * (v + 1)) for t in own]
+        after = [pairs[a, b] / max(1, counts[a]) for a, b in zip([None, *own], own)]
+        base = sum(map(np.log10, alone))
         got = found[k]
         assert (got["n_tokens"], got["n_known"], got["train_tokens"]) == (len(own), sum(t in counts for t in own), n)
         assert got["base_score"] == pytest.approx(base) and got["score"] < 0
+        assert got["score"] == pytest.approx(sum(np.log10((a + b) / 2) for a, b in zip(alone, after)))
     assert found[20]["score"] > found[20]["base_score"]  # its passage was learnt as word pairs
     assert lm.lm_scores(empty.withColumn("training", F.lit(True)), "training").count() == 0
 
 
-def test_count_filter_returns_the_power_of_two():
-    rng = np.random.default_rng(1)
-    hashes, counts = np.unique(rng.integers(0, 2**64, 5000, np.uint64)), rng.integers(1, 3000, 5000)
-    bits, least = lm.filter_segment(hashes, counts, 1 << 20)
-    found = lm.CountFilter([(bits.tobytes(), least)]).counts(hashes)
-    known = counts > 1
-    assert (found[known] >= 0.75 * counts[known]).all()
-    assert np.mean(found[known] < 1.5 * counts[known] + 1) > 0.9 and np.mean(found[~known] == 0) > 0.9
-    small, higher = lm.filter_segment(hashes, counts, 1 << 12)
-    assert len(small) <= 1 << 12 and higher > least
-
-
 def test_pipeline_stages_keep_clean_documents(spark, docs, tmp_path):
     plain = docs.drop("n_words", "component_id", "n_lines")
     plain.write.parquet(str(tmp_path / "documents.parquet"))
