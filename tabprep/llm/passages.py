@@ -1,10 +1,15 @@
 """Passages that repeat across a corpus, word for word or nearly so.
 
-Documents are cut into paragraphs at line breaks.  MinHash values of a paragraph's word
+Documents are cut into paragraphs: long lines, and runs of short lines, as wrapped text has
+them.  MinHash values of a paragraph's word
 shingles are grouped into bands, as many as the wanted recall asks for; paragraphs that
 agree in a band are candidates.  Candidates are verified by the exact Jaccard similarity
 of their shingle sets, and the connected components of the verified links are clusters of
 one passage each, of which the first occurrence stays.
+
+Text that is shared by otherwise different paragraphs, or wrapped differently, is found by
+windows of words.  Of each stretch of neighbouring windows the one with the least hash is
+compared, so equal stretches choose equal windows wherever they stand.
 """
 
 from __future__ import annotations
@@ -21,6 +26,64 @@ from tabprep.llm.linking import connected_components, link_groups
 from tabprep.llm.texts import materialise, read_documents, shingle_hashes
 
 UNIT_ROWS = 4096
+WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
+
+def paragraphs_of(text: bytes, min_words: int) -> Iterator[tuple[int, int, list[bytes]]]:
+    """Start, end and lower-cased words of each long line and each run of short lines."""
+    start = run_start = run_end = 0
+    run: list[bytes] = []
+    for line in [*text.split(b"\n"), b""]:
+        words = line.lower().split()
+        if run and not 0 < len(words) < min_words:
+            if len(run) >= min_words:
+                yield run_start, run_end, run
+            run = []
+        if len(words) >= min_words:
+            yield start, start + len(line), words
+        elif words:
+            run_start = run_start if run else start
+            run_end = start + len(line)
+            run += words
+        start += len(line) + 1
+
+
+def chosen_windows(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of windows of ``size`` words, one or more of any ``size`` neighbours."""
+    words = text.lower().split()
+    if len(words) < size:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+    hashes = shingle_hashes(words, size)
+    near = np.lib.stride_tricks.sliding_window_view(hashes, min(size, len(hashes)))
+    at = np.unique(near.argmin(axis=1) + np.arange(len(near)))
+    # Text that goes round in circles has its least hash everywhere; every size-th will do.
+    again = (np.diff(hashes[at], prepend=~hashes[at[:1]]) == 0) & (np.diff(at, prepend=-size) < size)
+    at = at[~again | (at // size != np.concatenate(([-1], at[:-1])) // size)]
+    white = np.concatenate(([True], WHITE[np.frombuffer(text, np.uint8)], [True]))
+    starts, ends = np.flatnonzero(white[:-1] & ~white[1:]), np.flatnonzero(~white[:-1] & white[1:])
+    return starts[at], ends[at + size - 1], hashes[at]
+
+
+def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
+    """``(id, start, end, n_words, passage_id, n_copies, removed)`` of chosen windows that occur twice or more."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [chosen_windows(text or b"", size) for text in batch.column(1).to_pylist()]
+            if found:
+                starts, ends, hashes = map(np.concatenate, zip(*found))
+                ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found])))
+                yield pa.record_batch([ids, pa.array(starts), pa.array(ends), pa.array(hashes.view(np.int64))], ["id", "start", "end", "node"])
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    windows = texts.mapInArrow(choose, f"id {id_type}, start long, end long, node long")
+    common = windows.groupBy(F.col("node").alias("passage_id")).agg(F.count("*").alias("n_copies")).where("n_copies > 1")
+    copies = materialise(windows.join(common, F.col("node") == F.col("passage_id")).drop("node"))
+    place = F.struct("id", "start", "end")
+    kept = copies.groupBy(F.col("passage_id").alias("p")).agg(F.min(place).alias("kept"))
+    return copies.join(kept, F.col("passage_id") == F.col("p")).select(
+        "id", "start", "end", F.lit(size).cast("long").alias("n_words"), "passage_id", "n_copies", (place != F.col("kept")).alias("removed")
+    )
 
 
 def tune_bands(similarity: float, recall: float, rows: int) -> int:
@@ -79,19 +142,26 @@ def repeated_passages(
     shingle_words: int = 5,
     similarity: float = 0.8,
     recall: float = 0.99,
+    window_words: int = 25,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per paragraph that repeats: ``(id, start, end, n_words, passage_id, n_copies, removed)``.
+    """One row per paragraph or window that repeats: ``(id, start, end, n_words, passage_id, n_copies, removed)``.
 
-    A paragraph is a line of at least ``min_words`` words; shorter lines are not compared.
+    A paragraph is a line of at least ``min_words`` words, or a run of shorter lines, up to
+    a blank or longer one, that together have as many.
     ``start`` and ``end`` are byte positions in the UTF-8 text.  Paragraphs share a
     ``passage_id`` if a chain of paragraphs joins them, each with a Jaccard similarity of
     ``similarity`` or more to the next over sets of ``shingle_words`` words, A-Z
     lower-cased.  ``removed`` is false for the first of them by id and position alone.
 
-    Null and empty texts have no paragraphs; rows without an id are left out; repeated rows
-    repeat their paragraphs; other columns are ignored; no rows give no rows.
+    Windows are ``window_words`` words that are equal but for A-Z case and white space,
+    wherever lines break.  Any run of twice as many words that occurs again has one in
+    common with its copy, and windows follow each other without gaps.  They overlap each
+    other and the paragraphs they lie in.
+
+    Null and empty texts have no passages; rows without an id are left out; repeated rows
+    repeat their passages; other columns are ignored; no rows give no rows.
     """
     rows = 3
     bands = tune_bands(similarity, recall, rows)
@@ -102,16 +172,12 @@ def repeated_passages(
         for batch in batches:
             found, sets = [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                start = 0
-                for line in (text or b"").split(b"\n"):
-                    words = line.lower().split()
-                    if len(words) >= min_words:
-                        shingles = np.unique(shingle_hashes(words, shingle_words))
-                        # The same set of shingles is the same passage.
-                        node = int(np.bitwise_xor.reduce(shingles * (shingles | np.uint64(1))).astype(np.int64))
-                        found.append((key, start, start + len(line), len(words), node))
-                        sets.append(shingles)
-                    start += len(line) + 1
+                for start, end, words in paragraphs_of(text or b"", min_words):
+                    shingles = np.unique(shingle_hashes(words, shingle_words))
+                    # The same set of shingles is the same passage.
+                    node = int(np.bitwise_xor.reduce(shingles * (shingles | np.uint64(1))).astype(np.int64))
+                    found.append((key, start, end, len(words), node))
+                    sets.append(shingles)
             if found:
                 columns = [pa.array(c) for c in zip(*found)]
                 keys = pa.array(list(band_keys(sets, bands, rows).view(np.int64)), pa.list_(pa.int64()))
@@ -154,11 +220,12 @@ def repeated_passages(
         classes.groupBy(F.col("passage_id").alias("p")).agg(F.sum("n").alias("n_copies"), F.min("first").alias("kept")).where("n_copies > 1")
     )
     repeated = classes.join(sizes, F.col("passage_id") == F.col("p")).select(F.col("node").alias("of"), "passage_id", "n_copies", "kept")
-    return paragraphs.join(repeated, F.col("node") == F.col("of")).select(
-        F.col("id").alias(id_col), "start", "end", "n_words", "passage_id", "n_copies", (place != F.col("kept")).alias("removed")
+    whole = paragraphs.join(repeated, F.col("node") == F.col("of")).select(
+        "id", "start", "end", "n_words", "passage_id", "n_copies", (place != F.col("kept")).alias("removed")
     )
+    return whole.union(repeated_windows(texts, window_words)).withColumnRenamed("id", id_col)
 
 
 def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every paragraph that repeats in the documents, with the passage it is a copy of."""
+    """Every paragraph and window of words that repeats in the documents, with the passage it is a copy of."""
     return repeated_passages(read_documents(spark, tables_dir))

@@ -193,6 +193,25 @@ def test_repeated_passages(docs, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_do_not_depend_on_line_breaks(spark):
+    def wrapped(text, width):
+        words = text.split()
+        return "\n".join(" ".join(words[k : k + width]) for k in range(0, len(words), width))
+
+    shared = prose(40, 50)
+    inside = [f"{prose(41, 150)} {shared} {prose(42, 90)}", f"{prose(43, 70)} {shared} {prose(44, 210)}"]
+    edited = prose(45, 120).split()
+    edited[60] = "other"
+    rows = [*enumerate([*inside, wrapped(prose(45, 120), 12), wrapped(" ".join(edited), 9), "round and " * 500])]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for k in (0, 1):
+        spans = [inside[k].encode()[r["start"] : r["end"]].decode() for r in found if r["doc_id"] == k]
+        assert spans and all(span in shared and len(span.split()) == 25 for span in spans)
+    assert {r["removed"] for r in found if r["doc_id"] == 0} == {False} and {r["removed"] for r in found if r["doc_id"] == 1} == {True}
+    assert {(r["doc_id"], r["removed"]) for r in found if r["n_words"] == 120} == {(2, False), (3, True)}
+    assert 0 < sum(r["doc_id"] == 4 for r in found) < 100
+
+
 def test_language_identification(spark, empty):
     rng = random.Random(2)
     syllables = {"aa": ["the", "ing", "on"], "bb": ["sch", "ein", "ung"], "cc": ["que", "eau", "ment"]}
