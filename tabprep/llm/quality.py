@@ -3,7 +3,9 @@
 Text that compresses far better than prose of its length repeats itself; text that hardly
 compresses is encoded or random.  Zstandard ratios (compressed bytes per byte) of the
 whole document and of fixed chunks are held against limits that depend on the length,
-because short inputs leave the compressor little to refer back to.
+because short inputs leave the compressor little to refer back to, and on the bytes per
+character, because letters of several bytes compress better.  Text strewn with symbols is
+told by their share.
 """
 
 from __future__ import annotations
@@ -18,22 +20,24 @@ WHITE_SPACE = b" \t\n\v\f\r"
 CONTINUATION = bytes(range(0x80, 0xC0))
 SYMBOLS = b"#*$%&|<>"
 
-# (least bytes, lowest ratio, highest ratio); a length takes the last row it reaches.
+# (least bytes, lowest ratio, highest ratio); a length takes the last row it reaches.  The
+# lowest ratio is divided by the square root of the bytes per character.
 DOCUMENT_BANDS = (
     (0, 0.0, 9.0),
-    (128, 0.35, 1.1),
-    (256, 0.42, 0.95),
-    (512, 0.45, 0.85),
-    (1024, 0.44, 0.80),
-    (2048, 0.42, 0.78),
-    (4096, 0.40, 0.76),
-    (8192, 0.38, 0.75),
-    (16384, 0.36, 0.75),
-    (32768, 0.34, 0.75),
-    (65536, 0.32, 0.75),
+    (128, 0.30, 1.1),
+    (256, 0.30, 0.95),
+    (512, 0.30, 0.85),
+    (1024, 0.28, 0.80),
+    (2048, 0.26, 0.78),
+    (4096, 0.25, 0.76),
+    (8192, 0.24, 0.75),
+    (16384, 0.22, 0.75),
+    (32768, 0.20, 0.75),
+    (65536, 0.18, 0.75),
 )
 CHUNK_BYTES = 4096
 MAX_BAD_CHUNKS = 0.25
+MAX_SYMBOLS = 0.1
 
 SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -59,9 +63,10 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
-def in_band(ratio: float, n_bytes: int, bands: tuple) -> bool:
-    _, low, high = [band for band in bands if band[0] <= n_bytes][-1]
-    return low <= ratio <= high
+def in_band(ratio: float, text: bytes, bands: tuple) -> bool:
+    _, low, high = [band for band in bands if band[0] <= len(text)][-1]
+    n_chars = len(text.translate(None, CONTINUATION))
+    return low * (n_chars / max(1, len(text))) ** 0.5 <= ratio <= high
 
 
 def quality_rules(
@@ -72,12 +77,13 @@ def quality_rules(
     chunk_bytes: int = CHUNK_BYTES,
     max_bad_chunks: float = MAX_BAD_CHUNKS,
     level: int = 3,
+    max_symbols: float = MAX_SYMBOLS,
 ) -> Column:
     """The statistics of a text column and the verdict ``kept``, as one struct per row.
 
     ``base_failed``: under ``min_words`` words, or more than ``max_repeated`` of them in
-    repeated three-word windows.  Otherwise a document is kept if its ratio lies in the
-    band of its length and at most ``max_bad_chunks`` of its chunks leave the band of
+    repeated three-word windows.  Otherwise a document is kept if at most ``max_symbols`` of
+    its characters but white space are symbols, its ratio lies in the band of its length and at most ``max_bad_chunks`` of its chunks leave the band of
     theirs.  A last chunk of under half the size joins the one before.
 
     A null or empty text has no words and fails.  Each row is judged on its own, so
@@ -92,13 +98,16 @@ def quality_rules(
         ratio = len(compress(text)) / len(text) if text else 0.0
         cuts = range(0, max(1, len(text) - chunk_bytes // 2), chunk_bytes)
         chunks = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])] if len(text) > chunk_bytes else []
-        bad = sum(not in_band(len(compress(c)) / len(c), len(c), bands) for c in chunks)
+        bad = sum(not in_band(len(compress(c)) / len(c), c, bands) for c in chunks)
         failed = len(words) < min_words or repeats > max_repeated * len(words)
-        kept = not failed and in_band(ratio, len(text), bands) and bad <= max_bad_chunks * len(chunks)
+        word_chars = len(text.translate(None, WHITE_SPACE + CONTINUATION))
+        n_symbols = len(text) - len(text.translate(None, SYMBOLS))
+        clean = not failed and n_symbols <= max_symbols * word_chars
+        kept = clean and in_band(ratio, text, bands) and bad <= max_bad_chunks * len(chunks)
         return (
             len(words),
-            len(text.translate(None, WHITE_SPACE + CONTINUATION)),
-            len(text) - len(text.translate(None, SYMBOLS)),
+            word_chars,
+            n_symbols,
             len(lines) - len(set(lines)),
             repeats,
             ratio,

@@ -79,6 +79,29 @@ def test_quality_bands_reject_repetitive_and_random_text(spark):
     assert [r["q"]["kept"] for r in ratios.collect()] == [False, False]
 
 
+def test_quality_rules_keep_real_prose_and_reject_symbols(spark):
+    # The preamble of the Universal Declaration of Human Rights.
+    hindi = (
+        "चूंकि मानव परिवार के सभी सदस्यों के जन्मजात गौरव और समान तथा अविच्छिन्न अधिकारों की स्वीकृति ही विश्व-शान्ति, "
+        "न्याय और स्वतन्त्रता की बुनियाद है, चूंकि मानव अधिकारों के प्रति उपेक्षा और घृणा के फलस्वरूप ही ऐसे बर्बर कार्य हुए "
+        "जिनसे मनुष्य की आत्मा पर अत्याचार किया गया, चूंकि एक ऐसी विश्व-व्यवस्था की उस स्थापना को जिसमें लोगों को भाषण और "
+        "धर्म की आज़ादी तथा भय और अभाव से मुक्ति मिलेगी सर्वसाधारण के लिए सर्वोच्च आकांक्षा घोषित किया गया है, चूंकि अगर "
+        "अन्याययुक्त शासन और जुल्म के विरुद्ध लोगों को विद्रोह करने के लिए उसे ही अन्तिम उपाय समझ कर मजबूर नहीं हो जाना है, "
+        "तो कानून द्वारा नियम बनाकर मानव अधिकारों की रक्षा करना अनिवार्य है"
+    )
+    russian = (
+        "Принимая во внимание, что признание достоинства, присущего всем членам человеческой семьи, и равных и неотъемлемых "
+        "прав их является основой свободы, справедливости и всеобщего мира; и принимая во внимание, что пренебрежение и "
+        "презрение к правам человека привели к варварским актам, которые возмущают совесть человечества, и что создание "
+        "такого мира, в котором люди будут иметь свободу слова и убеждений и будут свободны от страха и нужды, "
+        "провозглашено как высокое стремление людей"
+    )
+    strewn = " ".join(word + "$%&"[k % 3] * 3 for k, word in enumerate(prose(50, 300).split()))  # made up for the test
+    frame = spark.createDataFrame(list(enumerate([hindi, russian, strewn])), "doc_id long, text string")
+    found = by_id(frame.select("doc_id", quality.quality_rules("text").alias("q")).select("doc_id", "q.*"))
+    assert [found[k]["kept"] for k in range(3)] == [True, True, False]
+
+
 def test_simhash_links_all_fingerprints_within_the_distance(docs, empty):
     found = by_id(simhash.simhash_near_dedup(docs, 4, 4))
     prints = {}
