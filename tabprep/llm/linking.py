@@ -12,14 +12,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.llm.texts import materialise
 
 
 def link_groups(
-    members: DataFrame, group_col: str, member_col: str, link: Callable[[pa.Table], pa.Table], unit_rows: int
+    members: DataFrame,
+    group_col: str,
+    member_col: str,
+    link: Callable[[pa.Table], pa.Table],
+    unit_rows: int,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Links ``(a, b)`` between members of each group, as ``link`` finds them.
 
@@ -27,9 +32,11 @@ def link_groups(
     which costs time but changes nothing, since ``link`` decides.  Groups of one are left
     out.  A group of over ``unit_rows`` members is split into tiles by a hash of the
     member, and each pair of tiles makes a unit, so any two members meet in one and no
-    task needs more than two tiles at once.
+    task needs more than two tiles at once.  Where members differ in size, ``weight`` says
+    how many rows each counts as.
     """
-    sizes = members.groupBy(F.col(group_col).alias("_group")).agg(F.count("*").alias("_size")).where("_size > 1")
+    size = F.count("*") if weight is None else F.sum(weight)
+    sizes = members.groupBy(F.col(group_col).alias("_group")).agg(size.alias("_size"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
     tile = F.pmod(F.xxhash64(member_col), F.col("_tiles")).cast("int")
     others = F.when(F.col("_tiles") == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("_tiles") - 1), F.col("_tile"))
