@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.llm.linking import connected_components, link_groups
+from tabprep.llm.linking import comparison_units, connected_components, link_units
 from tabprep.llm.texts import materialise, read_documents, shingle_hashes
 
 FACTOR, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -51,26 +51,26 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
     """Upper limits of size classes so wide that similar sets lie in the same or the next one."""
     limits = [1]
     while limits[-1] < largest:
-        limits.append(max(limits[-1] + 1, limits[-1] * 100 // percent))
+        limits.append(max(limits[-1] + 1, limits[-1] * 7 // 5, limits[-1] * 100 // percent))
     return np.array(limits)
 
 
 def block_keys(grams: np.ndarray, percent: int, limits: np.ndarray) -> np.ndarray:
-    """Hashes of each block of columns, under the partition of each class of the smaller set.
+    """Hashes of each block of columns, under the partition of each class a similar smaller set may have.
 
     With the smaller set of up to ``limit`` n-grams, two similar sets differ in at most
     ``limit * (100 - percent) / percent`` of them.
     """
     own = int(np.searchsorted(limits, len(grams)))
-    hashes = mixed(grams)
+    sums = np.append(np.uint64(0), np.cumsum(mixed(grams), dtype=np.uint64))
     keys = []
     for k in range(max(0, own - 1), own + 1):
-        blocks = int(limits[k]) * (100 - percent) // percent + 1
-        edges = np.array([b * 2**64 // blocks for b in range(blocks)], np.uint64)
-        starts = np.searchsorted(grams, edges)
-        sums = np.append(np.uint64(0), np.cumsum(hashes, dtype=np.uint64))
-        block = sums[np.append(starts[1:], len(grams))] - sums[starts]
-        keys.append(mixed(block + mixed(np.arange(blocks, dtype=np.uint64) + np.uint64(k << 32))))
+        if 100 * limits[k] >= percent * len(grams):
+            blocks = int(limits[k]) * (100 - percent) // percent + 1
+            edges = np.array([b * 2**64 // blocks for b in range(blocks)], np.uint64)
+            starts = np.searchsorted(grams, edges)
+            block = sums[np.append(starts[1:], len(grams))] - sums[starts]
+            keys.append(mixed(block + mixed(np.arange(blocks, dtype=np.uint64) + np.uint64(k << 32))))
     return np.concatenate(keys)
 
 
@@ -183,28 +183,24 @@ def ngram_jaccard_join(
         texts.select("id", "place", "text").mapInArrow(read, "id long, place long, n long, node long, blocks array<long>")
     )
     filled = own.where("n > 0")
-    keyed = filled.select("node", F.explode("blocks").alias("block")).groupBy("block", "node").agg(F.lit(1).alias("_"))
-    heads = materialise(
-        keyed.groupBy(F.col("block").alias("shared")).agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
-    )
+    keyed = filled.select("node", F.explode("blocks").alias("block"))
+    heads = keyed.groupBy(F.col("block").alias("shared")).agg(F.min("node").alias("head"), F.max("node").alias("last"))
+    # Written out, so that the join can split a block that many near copies share.
+    heads = materialise(heads.where("head != last").select("shared", "head"))
     # Documents that meet in many blocks mostly meet the same smallest one, so they travel once.
     groups = materialise(keyed.join(heads, F.col("block") == F.col("shared")).select("head", "node").distinct())
 
-    wanted = groups.select(F.col("node").alias("of")).distinct()
-    places = filled.groupBy("node").agg(F.min("place").alias("wanted")).join(wanted, F.col("node") == F.col("of")).select("wanted")
+    distinct = filled.groupBy(F.col("node").alias("of")).agg(F.min("id").alias("first"), F.min("place").alias("place"), F.max("n").alias("n"))
+    members = groups.join(distinct, F.col("node") == F.col("of"))
+    units = comparison_units(members, "head", "node", unit_grams, F.col("n") + ROW_GRAMS)
+    wanted = units.groupBy(F.col("place").alias("wanted")).agg(F.collect_list("_unit").alias("units"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [ngram_set(text or b"", ngram_words) for text in batch.column(0).to_pylist()]
-            if sets:
-                yield pa.record_batch([pa.array(map(set_key, sets), pa.int64()), pa.array([s.tobytes() for s in sets])], ["node", "grams"])
-
-    sets = materialise(
-        texts.join(places, F.col("place") == F.col("wanted"), "left_semi")
-        .select("text")
-        .mapInArrow(fetch, "node long, grams binary")
-        .dropDuplicates(["node"])
-    )
+            for text, units in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                grams = ngram_set(text, ngram_words)
+                n = len(units)
+                yield pa.record_batch({"_unit": units, "node": [set_key(grams)] * n, "grams": [grams.tobytes()] * n})
 
     def link(unit: pa.Table) -> pa.Table:
         nodes, packed = unit["node"].to_numpy(), unit["grams"].to_pylist()
@@ -213,13 +209,16 @@ def ngram_jaccard_join(
         linked = first != np.arange(len(first))
         return pa.table({"a": nodes[linked], "b": nodes[first[linked]]})
 
-    weight = F.octet_length("grams") / 8 + ROW_GRAMS
-    links = link_groups(groups.join(sets, "node"), "head", "node", link, unit_grams, weight)
+    nameless = texts.where("id is null").select("place", "text").dropDuplicates(["place"])
+    sources = texts.where("id is not null").select("place", "text").union(nameless)
+    compared = sources.join(wanted.hint("shuffle_hash"), F.col("place") == F.col("wanted")).select("text", "units")
+    links = link_units(compared.mapInArrow(fetch, "_unit long, node long, grams binary"), link)
     found = connected_components(links)
-    distinct = filled.groupBy("node").agg(F.min("id").alias("first"))
-    placed = distinct.join(found, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
+    placed = distinct.join(found, F.col("of") == F.col("node"), "left").select(
+        "of", "first", F.coalesce("component", "of").alias("component")
+    )
     smallest = placed.groupBy(F.col("component").alias("c")).agg(F.min("first").alias("component_id"))
-    classes = materialise(placed.join(smallest, F.col("component") == F.col("c")).select(F.col("node").alias("of"), "component_id"))
+    classes = materialise(placed.join(smallest, F.col("component") == F.col("c")).select("of", "component_id"))
     component = F.when(F.col("n") == 0, F.col("id")).otherwise(F.col("component_id"))
     return own.join(classes, F.col("node") == F.col("of"), "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id")

@@ -19,21 +19,26 @@ from tabprep.llm.texts import materialise
 
 
 def link_groups(
-    members: DataFrame,
-    group_col: str,
-    member_col: str,
-    link: Callable[[pa.Table], pa.Table],
-    unit_rows: int,
-    weight: Column | None = None,
+    members: DataFrame, group_col: str, member_col: str, link: Callable[[pa.Table], pa.Table], unit_rows: int
 ) -> DataFrame:
     """Links ``(a, b)`` between members of each group, as ``link`` finds them.
 
     ``group_col`` is a 64-bit hash: if two groups share one, they are compared together,
     which costs time but changes nothing, since ``link`` decides.  Groups of one are left
-    out.  A group of over ``unit_rows`` members is split into tiles by a hash of the
-    member, and each pair of tiles makes a unit, so any two members meet in one and no
-    task needs more than two tiles at once.  Where members differ in size, ``weight`` says
-    how many rows each counts as.
+    out.
+    """
+    return link_units(comparison_units(members, group_col, member_col, unit_rows), link)
+
+
+def comparison_units(
+    members: DataFrame, group_col: str, member_col: str, unit_rows: int, weight: Column | None = None
+) -> DataFrame:
+    """``members`` of groups of two or more with the number ``_unit`` of each comparison they take part in.
+
+    A group of over ``unit_rows`` members is split into tiles by a hash of the member, and
+    each pair of tiles makes a unit, so any two members meet in one and no task needs more
+    than two tiles at once.  Where members differ in size, ``weight`` says how many rows
+    each counts as.
     """
     size = F.count("*") if weight is None else F.sum(weight)
     sizes = members.groupBy(F.col(group_col).alias("_group")).agg(size.alias("_size"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
@@ -41,7 +46,7 @@ def link_groups(
     others = F.when(F.col("_tiles") == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("_tiles") - 1), F.col("_tile"))
     )
-    units = (
+    return (
         members.join(sizes, F.col(group_col) == F.col("_group"))
         .withColumn("_tiles", F.ceil(F.col("_size") / unit_rows).cast("int"))
         .withColumn("_tile", tile)
@@ -50,6 +55,10 @@ def link_groups(
         .drop("_group", "_size", "_tiles", "_tile", "_other")
     )
 
+
+def link_units(units: DataFrame, link: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Links ``(a, b)`` that ``link`` finds among the rows of each ``_unit``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
