@@ -6,22 +6,22 @@ corpus is the only prefix that has to be joined.  A joined shingle fixes where t
 would start; length and position bounds drop windows that would not fit, and the rest are
 verified word by word.
 
-The items of one block are bounded in size and broadcast; larger benchmarks take several
-blocks, each joined to all documents.
+The items are cut into blocks of bounded size, and a few blocks are broadcast at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.llm.texts import read_documents, text_function
+from tabprep.llm.texts import materialise, read_documents, text_function
 
 # Letters lower-cased, all other ASCII but digits turned into spaces.
 NORMAL = bytes(
@@ -78,34 +78,37 @@ def cut_windows(items: list[tuple[str, bytes]], window_words: int, shingle_words
     return Windows(vocabulary, table, np.count_nonzero(table, axis=1), [sorted(ids) for ids in found.values()], shingle_words)
 
 
-def shingle_counts(docs: DataFrame, text_col: str, windows: Windows) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each shingle size the benchmark's shingles and how often all documents hold them."""
-    keys = {}
-    for size, rows in windows.by_size():
-        found = np.unique(windows.keys(windows.codes[rows], size))
-        keys[size] = found[found >= 0]
-    shared = docs.sparkSession.sparkContext.broadcast((windows, keys))
+def shingle_counts(docs: DataFrame, text_col: str, blocks: list[Windows]) -> list[dict[int, tuple[np.ndarray, np.ndarray]]]:
+    """For each block and shingle size the benchmark's shingles and how often all documents hold them."""
+    keys = []
+    for windows in blocks:
+        found = {size: np.unique(windows.keys(windows.codes[rows], size)) for size, rows in windows.by_size()}
+        keys.append({size: known[known >= 0] for size, known in found.items()})
+    shared = docs.sparkSession.sparkContext.broadcast((blocks, keys))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows, keys = shared.value
-        totals = {size: np.zeros(len(known), np.int64) for size, known in keys.items()}
+        blocks, keys = shared.value
+        totals = [{size: np.zeros(len(known), np.int64) for size, known in own.items()} for own in keys]
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                codes = windows.encode(words_of(text or b""))
-                for size, known in keys.items():
-                    key = windows.keys(codes, size)
-                    key = key[key >= 0]
-                    at = np.minimum(np.searchsorted(known, key), len(known) - 1)
-                    np.add.at(totals[size], at[known[at] == key], 1)
-        for size, total in totals.items():
-            at = np.flatnonzero(total)
-            yield pa.record_batch({"size": np.full(len(at), size), "at": at, "n": total[at]})
-
-    rows = docs.select(F.col(text_col).cast("binary")).mapInArrow(count, "size long, at long, n long")
-    counts = {size: np.zeros(len(known), np.int64) for size, known in keys.items()}
-    for size, at, n in rows.groupBy("size", "at").agg(F.sum("n")).collect():  # at most one row per benchmark shingle
-        counts[size][at] = n
-    return {size: (known, counts[size]) for size, known in keys.items()}
+                words = words_of(text or b"")
+                for windows, own, total in zip(blocks, keys, totals):
+                    codes = windows.encode(words)
+                    for size, known in own.items():
+                        key = windows.keys(codes, size)
+                        key = key[key >= 0]
+                        at = np.minimum(np.searchsorted(known, key), len(known) - 1)
+                        np.add.at(total[size], at[known[at] == key], 1)
+        for block, own in enumerate(totals):
+            for size, total in own.items():
+                at = np.flatnonzero(total)
+                yield pa.record_batch({"block": np.full(len(at), block), "size": np.full(len(at), size), "at": at, "n": total[at]})
+
+    rows = docs.select(F.col(text_col).cast("binary")).mapInArrow(count, "block long, size long, at long, n long")
+    counts = [{size: np.zeros(len(known), np.int64) for size, known in own.items()} for own in keys]
+    for block, size, at, n in rows.groupBy("block", "size", "at").agg(F.sum("n")).collect():  # at most one row per benchmark shingle
+        counts[block][size][at] = n
+    return [{size: (known, total[size]) for size, known in own.items()} for own, total in zip(keys, counts)]
 
 
 def rarest_prefixes(windows: Windows, counts: dict) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -152,10 +155,11 @@ def benchmark_overlap(
     window_words: int = 10,
     shingle_words: int = 3,
     block_bytes: int = 4_000_000,
+    blocks_at_once: int = 4,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``(id, n_words, hits, item_ids)`` of every document.
+    """``(id, n_words, hits, item_ids)`` of every row.
 
     ``items`` has an id and a text column.  Words are runs of ASCII letters and digits and
     of all other characters beyond ASCII, A-Z lower-cased.  ``hits`` are the ranges
@@ -163,51 +167,68 @@ def benchmark_overlap(
     ``window_words`` consecutive item words; an item of fewer words is one window.
     ``item_ids`` names the items with such a window, as sorted strings.
 
-    About ``block_bytes`` of item text are broadcast at a time.  Null and empty texts have
-    no words on either side; a null item id reads as an empty string; items repeated under
-    one id count once; document rows that repeat an id come back once when there are
-    several blocks.  No items give documents without hits.
+    Workers hold ``blocks_at_once`` blocks of about ``block_bytes`` of item text at a time;
+    a larger benchmark takes several passes, with the same result.  Null and empty texts
+    have no words on either side; a null item id reads as an empty string; items repeated
+    under one id count once; rows that repeat an id or have none come back with their own
+    hits; very long texts are read whole.  No items give documents without hits.
     """
     item_id, item_text = (F.col(f"`{c}`") for c in items.columns[:2])
     items = items.select(F.coalesce(item_id.cast("string"), F.lit("")).alias("id"), item_text.cast("binary").alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = total // block_bytes + 1
     block_of = F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks))
-    context = docs.sparkSession.sparkContext
-    results = []
-    for block in range(n_blocks):
-        texts = [(r["id"], bytes(r["text"] or b"")) for r in items.where(block_of == block).collect()]
-        windows = cut_windows(texts, window_words, shingle_words)
-        prefixes = rarest_prefixes(windows, shingle_counts(docs, text_col, windows)) if windows.items else {}
-        results.append(overlap_of(context.broadcast((windows, prefixes)))(text_col))
-    if n_blocks == 1:
-        return docs.select(id_col, results[0].alias("o")).select(id_col, "o.*")
-    parts = [docs.select(id_col, o.alias("o")).select(id_col, "o.*") for o in results]
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.union(part)
-    positions = F.transform(F.flatten(F.collect_list("hits")), lambda r: F.sequence(r["start"], r["end"] - 1))
-    joined = every.groupBy(id_col).agg(
-        F.max("n_words").alias("n_words"),
-        F.array_sort(F.array_distinct(F.flatten(positions))).alias("at"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+    own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = None
+    for first in range(0, n_blocks, blocks_at_once):
+        blocks = []
+        for block in range(first, min(first + blocks_at_once, n_blocks)):
+            texts = [(r["id"], bytes(r["text"] or b"")) for r in items.where(block_of == block).collect()]
+            blocks.append(cut_windows(texts, window_words, shingle_words))
+        blocks = [windows for windows in blocks if windows.items]
+        counts = shingle_counts(own, "text", blocks) if blocks else []
+        shared = docs.sparkSession.sparkContext.broadcast([(w, rarest_prefixes(w, c)) for w, c in zip(blocks, counts)])
+        overlap = overlap_of(shared)("text")
+        if found is None:
+            found = own.select("id", "text", overlap.alias("o"))
+        else:
+            both = materialise(found).select("id", "text", "o", overlap.alias("more"))
+            found = both.select("id", "text", joined_overlap(F.col("o"), F.col("more")).alias("o"))
+    return found.select(F.col("id").alias(id_col), "o.*")
+
+
+def joined_overlap(a: Column, b: Column) -> Column:
+    """Both overlaps of a text in one, with ranges that touch joined."""
+
+    def add(ranges: Column, r: Column) -> Column:
+        last = F.try_element_at(ranges, F.lit(-1))
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], r["end"]).alias("end"))
+        return F.when(last["end"] >= r["start"], F.concat(F.slice(ranges, 1, F.size(ranges) - 1), F.array(longer))).otherwise(
+            F.concat(ranges, F.array(r))
+        )
+
+    every = F.array_sort(F.concat(a["hits"], b["hits"]))
+    return F.struct(
+        a["n_words"].alias("n_words"),
+        F.aggregate(every, F.array().cast("array<struct<start:int,end:int>>"), add).alias("hits"),
+        F.array_sort(F.array_union(a["item_ids"], b["item_ids"])).alias("item_ids"),
     )
-    words = F.transform("at", lambda p: F.struct(p.alias("start"), (p + 1).alias("end")))
-    return joined.select(id_col, "n_words", words.alias("hits"), "item_ids")
 
 
-def overlap_of(shared):
+def overlap_of(shared: Broadcast) -> Callable[[Column | str], Column]:
     def overlap(text: bytes) -> tuple:
-        windows, prefixes = shared.value
-        codes = windows.encode(words_of(text))
-        starts, found = find_windows(codes, windows, prefixes)
-        change = np.zeros(len(codes) + 1, np.int64)
-        np.add.at(change, starts, 1)
-        np.add.at(change, starts + windows.lengths[found], -1)
-        inside = np.concatenate(([0], change.cumsum() > 0, [0])) if len(starts) else np.zeros(1, int)
+        words = words_of(text)
+        change = np.zeros(len(words) + 1, np.int64)
+        items: set[str] = set()
+        for windows, prefixes in shared.value:
+            starts, found = find_windows(windows.encode(words), windows, prefixes)
+            np.add.at(change, starts, 1)
+            np.add.at(change, starts + windows.lengths[found], -1)
+            items.update(i for w in np.unique(found) for i in windows.items[w])
+        inside = np.concatenate(([0], change.cumsum() > 0, [0])) if items else np.zeros(1, int)
         edges = np.flatnonzero(np.diff(inside.astype(int))).tolist()
         hits = [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])]
-        return len(codes), hits, sorted({i for w in np.unique(found) for i in windows.items[w]})
+        return len(words), hits, sorted(items)
 
     return text_function(overlap, "n_words long, hits array<struct<start:int,end:int>>, item_ids array<string>")
 

@@ -108,31 +108,33 @@ def kept_text(text: Column, keep_bitmap: Column) -> Column:
     return F.array_join(pieces[0], "\n")
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with ``text`` cut to its kept lines.
+def cut_lines(docs: DataFrame, min_documents: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(row, text, n_lines, n_dropped)``: every row of ``docs`` whole, with what is left of its text.
 
-    ``_n_lines`` and ``_n_dropped`` are added; other columns stay as they are.  A null text
-    becomes an empty one, and a document without an id keeps all its lines.
+    A null text becomes an empty one, and a document without an id keeps all its lines.
     """
-    bitmaps = line_dedup(docs, min_documents, id_col=id_col, text_col=text_col).toDF("_id", "_n_lines", "_n_dropped", "_keep")
-    text = F.when(F.col("_n_dropped") > 0, kept_text(F.col(text_col), F.col("_keep")))
+    bitmaps = line_dedup(docs, min_documents, id_col=id_col, text_col=text_col).toDF("id", "n_lines", "n_dropped", "keep")
+    text = F.col("row")[text_col]
+    left = F.when(F.col("n_dropped") > 0, kept_text(text, F.col("keep")))
     return (
-        docs.join(bitmaps.hint("shuffle_hash"), F.col(id_col) == F.col("_id"), "left")
-        .withColumns(
-            {
-                text_col: F.coalesce(text, F.col(text_col), F.lit("")),
-                "_n_lines": F.coalesce("_n_lines", F.size(lines_of(F.col(text_col))).cast("long")),
-                "_n_dropped": F.coalesce("_n_dropped", F.lit(0).cast("long")),
-            }
+        docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+        .join(bitmaps.hint("shuffle_hash"), F.col("row")[id_col] == F.col("id"), "left")
+        .select(
+            "row",
+            F.coalesce(left, text, F.lit("")).alias("text"),
+            F.coalesce("n_lines", F.size(lines_of(text)).cast("long")).alias("n_lines"),
+            F.coalesce("n_dropped", F.lit(0).cast("long")).alias("n_dropped"),
         )
-        .drop("_id", "_keep")
     )
 
 
+def drop_common_lines(docs: DataFrame, min_documents: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with ``text`` cut to its kept lines; other columns stay as they are, whatever their names."""
+    cut = cut_lines(docs, min_documents, id_col, text_col)
+    return cut.select(*((F.col("text") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns))
+
+
 def document_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines dropped from every document, with a digest of the text that is left."""
-    docs = read_documents(spark, tables_dir).select("doc_id", "text")
-    left = drop_common_lines(docs, min_documents=10)
-    return left.select(
-        "doc_id", F.col("_n_lines").alias("n_lines"), F.col("_n_dropped").alias("n_dropped"), F.sha2("text", 256).alias("kept_sha256")
-    )
+    cut = cut_lines(read_documents(spark, tables_dir).select("doc_id", "text"), min_documents=10)
+    return cut.select("row.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -99,8 +99,9 @@ def lm_scores(
     per text.  Rows where the boolean column ``is_training`` is true are learnt from.
     ``base_score`` is the log10 probability under smoothed word counts; ``n_known`` counts
     tokens that occur in training.  ``score`` mixes, by ``pair_share``, the probability of
-    a word after the one before it with that of the word alone.  Both use the exact counts
-    of all training rows.
+    a word after the one before it with that of the word alone, which stands by itself where
+    training has not seen the word before.  Both use the exact counts of all training rows,
+    and the probabilities of all next words sum to one.
 
     ``chunk_bytes`` bounds what a task holds and does not change the results.
 
@@ -111,9 +112,10 @@ def lm_scores(
         F.col(id_col).alias("id"),
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
         F.coalesce(F.col(is_training), F.lit(False)).alias("training"),
+        F.coalesce(F.col(id_col).cast("string"), F.monotonically_increasing_id().cast("string")).alias("deal"),
     )
     n_chunks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk_bytes + 1
-    dealt = docs.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(n_chunks)))
+    dealt = docs.withColumn("chunk", F.pmod(F.xxhash64("deal", "text"), F.lit(n_chunks))).drop("deal")
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         tokens, sizes = token_hashes(table["text"].to_pylist())
@@ -153,7 +155,7 @@ def lm_scores(
         n, v = pc.sum(answers["tokens"]).as_py(), pc.sum(answers["distinct"]).as_py()
         share = (alone + smoothing) / (n + smoothing * (v + 1))
         before = np.roll(alone, 1)  # the last token is an end token, which the first one follows
-        mixed = pair_share * pairs / np.maximum(before, 1) + (1 - pair_share) * share
+        mixed = np.where(before > 0, pair_share * pairs / np.maximum(before, 1) + (1 - pair_share) * share, share)
         first = np.cumsum(sizes) - sizes
         return pa.table(
             {

@@ -10,6 +10,10 @@ one passage each, of which the first occurrence stays.
 Text that is shared by otherwise different paragraphs, or wrapped differently, is found by
 windows of words.  Of each stretch of neighbouring windows the one with the least hash is
 compared, so equal stretches choose equal windows wherever they stand.
+
+What is removed is decided once for both: a window keeps a copy outside removed paragraphs
+if it has one, and nothing that touches a kept copy is removed, so no passage loses its last
+copy.
 """
 
 from __future__ import annotations
@@ -19,10 +23,10 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabprep.llm.linking import connected_components, link_groups
+from tabprep.llm.linking import comparison_units, connected_components, link_units
 from tabprep.llm.texts import materialise, read_documents, shingle_hashes
 
 UNIT_ROWS = 4096
@@ -65,25 +69,53 @@ def chosen_windows(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
-    """``(id, start, end, n_words, passage_id, n_copies, removed)`` of chosen windows that occur twice or more."""
+    """``(id, start, end, passage_id, n_copies)`` of chosen windows that occur twice or more."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [chosen_windows(text or b"", size) for text in batch.column(1).to_pylist()]
             if found:
+                cuts = pa.array(np.cumsum([0, *(len(f[0]) for f in found)]), pa.int32())
                 starts, ends, hashes = map(np.concatenate, zip(*found))
-                ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found])))
-                yield pa.record_batch([ids, pa.array(starts), pa.array(ends), pa.array(hashes.view(np.int64))], ["id", "start", "end", "node"])
+                columns = [starts.astype(np.int32), ends.astype(np.int32), hashes.view(np.int64)]
+                yield pa.record_batch([batch.column(0), *(pa.ListArray.from_arrays(cuts, c) for c in columns)], ["id", "start", "end", "node"])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    windows = texts.mapInArrow(choose, f"id {id_type}, start long, end long, node long")
-    common = windows.groupBy(F.col("node").alias("passage_id")).agg(F.count("*").alias("n_copies")).where("n_copies > 1")
-    copies = materialise(windows.join(common, F.col("node") == F.col("passage_id")).drop("node"))
-    place = F.struct("id", "start", "end")
-    kept = copies.groupBy(F.col("passage_id").alias("p")).agg(F.min(place).alias("kept"))
-    return copies.join(kept, F.col("passage_id") == F.col("p")).select(
-        "id", "start", "end", F.lit(size).cast("long").alias("n_words"), "passage_id", "n_copies", (place != F.col("kept")).alias("removed")
+    chosen = materialise(texts.mapInArrow(choose, f"id {id_type}, start array<int>, end array<int>, node array<long>"))
+    common = (
+        chosen.select(F.explode("node").alias("passage_id")).groupBy("passage_id").agg(F.count("*").alias("n_copies")).where("n_copies > 1")
     )
+    # Written out, so that the join can split a passage that fills many rows.
+    common = materialise(common)
+    windows = chosen.select("id", F.explode(F.arrays_zip("start", "end", "node")).alias("w")).select("id", "w.*")
+    return windows.join(common, F.col("node") == F.col("passage_id")).select(
+        "id", F.col("start").cast("long").alias("start"), F.col("end").cast("long").alias("end"), "passage_id", "n_copies"
+    )
+
+
+def touches(which: Column) -> Column:
+    """Whether a span overlaps any other one of its document for which ``which`` is true."""
+    in_order = Window.partitionBy("id").orderBy("start")
+    before = F.max(F.when(which, F.col("end"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.min(F.when(which, F.col("start"))).over(in_order.rowsBetween(1, Window.unboundedFollowing))
+    return F.coalesce(before > F.col("start"), F.lit(False)) | F.coalesce(after < F.col("end"), F.lit(False))
+
+
+def settled_windows(windows: DataFrame, paragraphs: DataFrame) -> DataFrame:
+    """``windows`` with ``removed``, given the paragraphs that repeat and which of those are removed."""
+    spans = windows.withColumn("removed", F.lit(None).cast("boolean")).unionByName(
+        paragraphs.select("id", "start", "end", "removed"), allowMissingColumns=True
+    )
+    placed = (
+        spans.withColumns({"in_removed": touches(F.col("removed")), "in_kept": touches(~F.col("removed"))})
+        .where("passage_id is not null")
+        .drop("removed")
+    )
+    best = F.min(F.struct("in_removed", (~F.col("in_kept")).alias("apart"), "id", "start", "end")).alias("kept")
+    kept = materialise(placed.groupBy(F.col("passage_id").alias("p")).agg(best))
+    is_kept = F.struct("id", "start", "end") == F.struct("kept.id", "kept.start", "kept.end")
+    chosen = placed.join(kept, F.col("passage_id") == F.col("p")).withColumn("is_kept", is_kept).drop("p", "kept", "in_removed")
+    return chosen.withColumn("removed", ~F.col("is_kept") & ~F.col("in_kept") & ~touches(F.col("is_kept"))).drop("is_kept", "in_kept")
 
 
 def tune_bands(similarity: float, recall: float, rows: int) -> int:
@@ -158,10 +190,12 @@ def repeated_passages(
     Windows are ``window_words`` words that are equal but for A-Z case and white space,
     wherever lines break.  Any run of twice as many words that occurs again has one in
     common with its copy, and windows follow each other without gaps.  They overlap each
-    other and the paragraphs they lie in.
+    other and the paragraphs they lie in.  A window is ``removed`` if another copy stays and
+    it overlaps no span that does.
 
     Null and empty texts have no passages; rows without an id are left out; repeated rows
-    repeat their passages; other columns are ignored; no rows give no rows.
+    repeat their passages; very long texts are searched whole; other columns are ignored; no
+    rows give no rows.
     """
     rows = 3
     bands = tune_bands(similarity, recall, rows)
@@ -187,43 +221,36 @@ def repeated_passages(
         texts.mapInArrow(cut, f"id {id_type}, start long, end long, n_words long, node long, bands array<long>")
     )
     place = F.struct("id", "start", "end")
-    passages = paragraphs.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    passages = paragraphs.groupBy(F.col("node").alias("passage")).agg(F.min(place).alias("first"), F.count("*").alias("n"))
 
-    keyed = paragraphs.groupBy("node").agg(F.any_value("bands").alias("bands")).select("node", F.explode("bands").alias("band"))
-    heads = keyed.groupBy(F.col("band").alias("head_band")).agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
+    keyed = paragraphs.select("node", F.explode("bands").alias("band"))
+    heads = keyed.groupBy(F.col("band").alias("head_band")).agg(F.min("node").alias("head"), F.max("node").alias("last"))
+    heads = materialise(heads.where("head != last").select("head_band", "head"))
     # The members of a band meet in the group of its smallest member, which mostly is the
     # same for all bands of a passage, so their shingles travel once or twice, not once per band.
     groups = materialise(keyed.join(heads, F.col("band") == F.col("head_band")).select("head", "node").distinct())
-    wanted = (
-        groups.select("node").distinct().join(passages, "node").groupBy(F.col("first.id").alias("doc"))
-        .agg(F.collect_list(F.struct("node", "first.start", "first.end")).alias("wanted"))
-    )
+    units = comparison_units(groups.join(passages, F.col("node") == F.col("passage")), "head", "node", UNIT_ROWS)
+    wanted = units.groupBy(F.col("first.id").alias("doc")).agg(F.collect_list(F.struct("_unit", "node", "first.start", "first.end")).alias("wanted"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                (w["node"], np.unique(shingle_hashes(text[w["start"] : w["end"]].lower().split(), shingle_words)).tobytes())
-                for text, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                for w in wanted
-            ]
-            if rows:
-                yield pa.record_batch(list(map(pa.array, zip(*rows))), ["node", "shingles"])
-
-    sets = materialise(
-        texts.where("text is not null").join(wanted.hint("shuffle_hash"), F.col("id") == F.col("doc"))
-        .select("text", "wanted").mapInArrow(fetch, "node long, shingles binary").dropDuplicates(["node"])
-    )
-    links = link_groups(groups.join(sets, "node"), "head", "node", lambda unit: similar_sets(unit, similarity), UNIT_ROWS)
+            for text, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                sets = [np.unique(shingle_hashes(text[w["start"] : w["end"]].lower().split(), shingle_words)).tobytes() for w in wanted]
+                yield pa.record_batch({"_unit": [w["_unit"] for w in wanted], "node": [w["node"] for w in wanted], "shingles": sets})
+
+    compared = texts.where("text is not null").join(wanted.hint("shuffle_hash"), F.col("id") == F.col("doc")).select("text", "wanted")
+    links = link_units(compared.mapInArrow(fetch, "_unit long, node long, shingles binary"), lambda unit: similar_sets(unit, similarity))
     found = connected_components(links)
-    classes = passages.join(found, "node", "left").withColumn("passage_id", F.coalesce("component", "node"))
+    classes = passages.join(found, F.col("passage") == F.col("node"), "left").withColumn("passage_id", F.coalesce("component", "passage"))
     sizes = (
         classes.groupBy(F.col("passage_id").alias("p")).agg(F.sum("n").alias("n_copies"), F.min("first").alias("kept")).where("n_copies > 1")
     )
-    repeated = classes.join(sizes, F.col("passage_id") == F.col("p")).select(F.col("node").alias("of"), "passage_id", "n_copies", "kept")
-    whole = paragraphs.join(repeated, F.col("node") == F.col("of")).select(
-        "id", "start", "end", "n_words", "passage_id", "n_copies", (place != F.col("kept")).alias("removed")
-    )
-    return whole.union(repeated_windows(texts, window_words)).withColumnRenamed("id", id_col)
+    repeated = classes.join(sizes, F.col("passage_id") == F.col("p")).select(F.col("passage").alias("of"), "passage_id", "n_copies", "kept")
+    columns = ["id", "start", "end", "n_words", "passage_id", "n_copies", "removed"]
+    whole = paragraphs.join(materialise(repeated), F.col("node") == F.col("of")).withColumn("removed", place != F.col("kept")).select(columns)
+    whole = materialise(whole)
+    windows = settled_windows(repeated_windows(texts, window_words), whole).withColumn("n_words", F.lit(window_words).cast("long"))
+    return whole.union(windows.select(columns)).withColumnRenamed("id", id_col)
 
 
 def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

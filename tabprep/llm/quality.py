@@ -4,8 +4,7 @@ Text that compresses far better than prose of its length repeats itself; text th
 compresses is encoded or random.  Zstandard ratios (compressed bytes per byte) of the
 whole document and of fixed chunks are held against limits that depend on the length,
 because short inputs leave the compressor little to refer back to, and on the bytes per
-character, because letters of several bytes compress better.  Text strewn with symbols is
-told by their share.
+character, because letters of several bytes compress better.
 """
 
 from __future__ import annotations
@@ -37,7 +36,6 @@ DOCUMENT_BANDS = (
 )
 CHUNK_BYTES = 4096
 MAX_BAD_CHUNKS = 0.25
-MAX_SYMBOLS = 0.1
 
 SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -77,17 +75,17 @@ def quality_rules(
     chunk_bytes: int = CHUNK_BYTES,
     max_bad_chunks: float = MAX_BAD_CHUNKS,
     level: int = 3,
-    max_symbols: float = MAX_SYMBOLS,
 ) -> Column:
     """The statistics of a text column and the verdict ``kept``, as one struct per row.
 
     ``base_failed``: under ``min_words`` words, or more than ``max_repeated`` of them in
-    repeated three-word windows.  Otherwise a document is kept if at most ``max_symbols`` of
-    its characters but white space are symbols, its ratio lies in the band of its length and at most ``max_bad_chunks`` of its chunks leave the band of
-    theirs.  A last chunk of under half the size joins the one before.
+    repeated three-word windows.  Otherwise a document is kept if its ratio lies in the band
+    of its length and at most ``max_bad_chunks`` of its chunks leave the band of theirs.  A
+    last chunk of under half the size joins the one before.
 
-    A null or empty text has no words and fails.  Each row is judged on its own, so
-    repeated rows get equal results and the other columns of a table do not matter.
+    A null or empty text has no words and fails.  Very long texts are compressed whole.  Each
+    row is judged on its own, so repeated rows get equal results and the other columns of a
+    table do not matter.
     """
 
     def judge(text: bytes) -> tuple:
@@ -102,8 +100,7 @@ def quality_rules(
         failed = len(words) < min_words or repeats > max_repeated * len(words)
         word_chars = len(text.translate(None, WHITE_SPACE + CONTINUATION))
         n_symbols = len(text) - len(text.translate(None, SYMBOLS))
-        clean = not failed and n_symbols <= max_symbols * word_chars
-        kept = clean and in_band(ratio, text, bands) and bad <= max_bad_chunks * len(chunks)
+        kept = not failed and in_band(ratio, text, bands) and bad <= max_bad_chunks * len(chunks)
         return (
             len(words),
             word_chars,

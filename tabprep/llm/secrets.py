@@ -88,11 +88,12 @@ def secret_spans(
     exceeds ``min_ratio``.  The models learn from what the rules found, as random strings,
     and from the words of about ``sample_documents`` documents, as ordinary identifiers.
 
-    Null and empty texts have no spans.  Rows that repeat an id must be copies and come
-    back once; rows without an id come back as one, without spans.  Other columns are
-    ignored; no rows give no rows.
+    Null and empty texts have no spans.  Every row comes back with the spans of its own text,
+    also if it repeats an id or has none.  Very long texts are searched whole.  Other columns
+    are ignored; no rows give no rows.
     """
-    docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    own = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    docs = docs.select(own.alias("doc"), F.col(text_col).alias("text"))
     patterns = {**RULES, CANDIDATE: LONG_TOKEN}
     found = F.concat(*(matches(F.col("text"), kind, pattern) for kind, pattern in patterns.items()))
     pieces = materialise(docs.select("doc", F.posexplode(found).alias("i", "m")).select("doc", "i", "m.*"))
@@ -139,7 +140,7 @@ def secret_spans(
     by_doc = every.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct(*columns[1:]))).alias("spans"))
     none = F.array().cast("array<struct<start:int,kind_no:int,kind:string,end:int>>")
     return (
-        docs.select("doc").distinct().join(by_doc, "doc", "left").select(F.col("doc").alias(id_col), F.coalesce("spans", none).alias("spans"))
+        docs.select("doc").join(by_doc, "doc", "left").select(F.col("doc.id").alias(id_col), F.coalesce("spans", none).alias("spans"))
     )
 
 

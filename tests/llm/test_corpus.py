@@ -64,9 +64,11 @@ def test_quality_statistics(docs, empty):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         windows = Counter(zip(words, words[1:], words[2:]))
         covered = {i + j for i, w in enumerate(zip(words, words[1:], words[2:])) if windows[w] > 1 for j in range(3)}
+        own = [line for line in (text or "").split("\n") if line.strip(" \t\n\v\f\r")]
+        counts = len(words), sum(map(len, words)), sum((text or "").count(c) for c in "#*$%&|<>"), len(own) - len(set(own)), len(covered)
         got = found[k]
-        assert (got["n_words"], got["word_chars"], got["n_repeat_words"]) == (len(words), sum(map(len, words)), len(covered))
-        assert got["base_failed"] == (len(words) < 50)
+        assert tuple(got[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == counts
+        assert got["base_failed"] == (len(words) < 50) and not (got["base_failed"] and got["kept"])
     assert found[10]["kept"] and not found[0]["kept"]
     assert judged(empty).count() == 0
 
@@ -79,7 +81,7 @@ def test_quality_bands_reject_repetitive_and_random_text(spark):
     assert [r["q"]["kept"] for r in ratios.collect()] == [False, False]
 
 
-def test_quality_rules_keep_real_prose_and_reject_symbols(spark):
+def test_quality_rules_keep_real_prose_and_text_with_symbols(spark):
     # The preamble of the Universal Declaration of Human Rights.
     hindi = (
         "चूंकि मानव परिवार के सभी सदस्यों के जन्मजात गौरव और समान तथा अविच्छिन्न अधिकारों की स्वीकृति ही विश्व-शान्ति, "
@@ -99,7 +101,7 @@ def test_quality_rules_keep_real_prose_and_reject_symbols(spark):
     strewn = " ".join(word + "$%&"[k % 3] * 3 for k, word in enumerate(prose(50, 300).split()))  # made up for the test
     frame = spark.createDataFrame(list(enumerate([hindi, russian, strewn])), "doc_id long, text string")
     found = by_id(frame.select("doc_id", quality.quality_rules("text").alias("q")).select("doc_id", "q.*"))
-    assert [found[k]["kept"] for k in range(3)] == [True, True, False]
+    assert [found[k]["kept"] for k in range(3)] == [True, True, True]
 
 
 def test_simhash_links_all_fingerprints_within_the_distance(docs, empty):
@@ -136,11 +138,14 @@ def test_components_of_a_long_chain(spark):
 
 
 def test_line_dedup(docs, empty):
-    kept = by_id(lines.drop_common_lines(docs, min_documents=10))
+    clashing = docs.withColumns({c: F.lit("clash") for c in ("_id", "_keep", "_n_lines", "_n_dropped", "row", "keep", "id")})
+    cut = {r["row"]["doc_id"]: r for r in lines.cut_lines(clashing, min_documents=10).collect()}
+    kept = by_id(lines.drop_common_lines(clashing, min_documents=10))
     for k, text in enumerate(DOCS):
         own = (text or "").split("\n")
         left = [line for line in own if line.strip(" \t\n\v\f\r") != SHARED]
-        assert (kept[k]["_n_lines"], kept[k]["_n_dropped"], kept[k]["text"]) == (len(own), len(own) - len(left), "\n".join(left))
+        assert (cut[k]["n_lines"], cut[k]["n_dropped"], cut[k]["text"]) == (len(own), len(own) - len(left), "\n".join(left))
+        assert (kept[k]["text"], kept[k]["_id"], kept[k]["_keep"]) == (cut[k]["text"], "clash", "clash")
     assert lines.line_dedup(empty, 10).count() == 0
 
 
@@ -235,6 +240,31 @@ def test_repeated_passages_do_not_depend_on_line_breaks(spark):
     assert 0 < sum(r["doc_id"] == 4 for r in found) < 100
 
 
+def test_no_passage_loses_its_last_copy(spark):
+    """Cuts what is removed and looks for every run of fifty words in what is left."""
+    rng = random.Random(6)
+    base, inserted, passages_ = prose(60, 260).split(), prose(61, 50).split(), [prose(70 + k, 60).split() for k in range(6)]
+    texts = [" ".join(base), " ".join([*base[:130], *inserted, *base[130:]]), prose(62, 90) + " " + " ".join(inserted) + " " + prose(63, 80)]
+    for k in range(12):  # passages that overlap each other in changing order, between own words
+        chosen = rng.sample(passages_, 3)
+        cut = [w for own in chosen for w in own[rng.randrange(20) :]]
+        texts.append(f"{prose(80 + k, 40)} {' '.join(cut)} {prose(100 + k, 30)}")
+    texts += [texts[5], None, ""]
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    left = []
+    near = {r["doc_id"]: r for r in found if r["removed"] and r["n_words"] != 25}
+    for k, text in enumerate(texts):
+        gone = np.zeros(len((text or "").encode()), bool)
+        for r in found:
+            if r["doc_id"] == k and r["removed"]:
+                gone[r["start"] : r["end"]] = True
+        left.append(" ".join(bytes(np.frombuffer((text or "").encode(), np.uint8)[~gone]).decode().split()))
+    assert " ".join(inserted) in " | ".join(left) and near[1]["start"] == 0
+    assert sum(map(len, left)) < 0.8 * sum(len(t or "") for t in texts)
+    for own in passages_:
+        assert any(" ".join(own[20:]) in text for text in left)
+
+
 def test_language_identification(spark, empty):
     rng = random.Random(2)
     syllables = {"aa": ["the", "ing", "on"], "bb": ["sch", "ein", "ung"], "cc": ["que", "eau", "ment"]}
@@ -257,16 +287,34 @@ def test_language_model_scores(docs, empty):
     n, v = sum(counts.values()), len(counts)
     for k, own in enumerate(tokens):
         alone = [(counts[t] + 0.1) / (n + 0.1 * (v + 1)) for t in own]
-        after = [pairs[a, b] / max(1, counts[a]) for a, b in zip([None, *own], own)]
+        after = [pairs[a, b] / counts[a] if counts[a] else None for a, b in zip([None, *own], own)]
         base = sum(map(np.log10, alone))
         got = found[k]
         assert (got["n_tokens"], got["n_known"], got["train_tokens"]) == (len(own), sum(t in counts for t in own), n)
         assert got["base_score"] == pytest.approx(base) and got["score"] < 0
-        assert got["score"] == pytest.approx(sum(np.log10((a + b) / 2) for a, b in zip(alone, after)))
+        assert got["score"] == pytest.approx(sum(np.log10(a if b is None else (a + b) / 2) for a, b in zip(alone, after)))
     assert found[20]["score"] > found[20]["base_score"]  # its passage was learnt as word pairs
     assert lm.lm_scores(empty.withColumn("training", F.lit(True)), "training").count() == 0
 
 
+def test_next_words_have_probabilities_that_sum_to_one(spark):
+    """After a known and an unknown word, over every known word, the end and one unknown word."""
+    rows = [(0, "a b a c", True), (1, "b b c", True)]
+    for before in ("a", "new"):
+        rows += [(len(rows) + k, f"{before} {word}", False) for k, word in enumerate(["a", "b", "c", "other"])]
+        rows.append((len(rows), before, False))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, training boolean")
+    found = {r["text"]: r["score"] for r in frame.join(lm.lm_scores(frame, "training"), "doc_id").collect()}
+    counts, ends = {"a": 2, "b": 3, "c": 2, "other": 0}, {"a": 0, "b": 0, "c": 2}
+    n, v = 9, 4
+    share = {w: (c + 0.1) / (n + 0.1 * (v + 1)) for w, c in counts.items()}
+    for before in ("a", "new"):
+        first = 10 ** found[before] / ((2 + 0.1) / (n + 0.5) / (2 if before == "a" else 1))
+        end_after = {w: ends[w] / counts[w] / 2 + (2.1 / 9.5) / 2 if w in ends else 2.1 / 9.5 for w in counts}
+        nexts = [10 ** found[f"{before} {w}"] / first / end_after[w] for w in share]
+        assert sum(nexts) + 10 ** found[before] / first == pytest.approx(1)
+
+
 def test_pipeline_stages_keep_clean_documents(spark, docs, tmp_path):
     plain = docs.drop("n_words", "component_id", "n_lines")
     plain.write.parquet(str(tmp_path / "documents.parquet"))
@@ -284,10 +332,13 @@ def test_rows_without_an_id(spark, tmp_path):
     frame = spark.createDataFrame(rows, SCHEMA)
     found = simhash.simhash_near_dedup(frame, 4, 4).collect()
     assert sorted(r["component_id"] or 0 for r in found) == [0, 7, 7, 7]
-    kept = lines.drop_common_lines(frame, min_documents=2).collect()
-    assert sorted(r["_n_dropped"] for r in kept) == [0, 0, 0, 2]
+    kept = lines.cut_lines(frame, min_documents=2).collect()
+    assert sorted(r["n_dropped"] for r in kept) == [0, 0, 0, 2]
     assert {r["doc_id"] for r in passages.repeated_passages(frame).collect()} <= {7}
-    assert {r["doc_id"]: r["spans"] for r in secrets.secret_spans(frame).collect()} == {None: [], 7: []}
+    # These credentials are made up for the test.
+    leaks = [(None, "token=abcdefghijkl"), (None, "token=abcdefghijkl"), (None, "x"), (3, "a secret: mnopqrstuvwx"), (3, None)]
+    found = secrets.secret_spans(spark.createDataFrame(leaks, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, *(s["start"] for s in r["spans"])) for r in found) == [(0,), (0, 0), (0, 0), (3,), (3, 2)]
     assert lm.lm_scores(frame.withColumn("training", F.lit(None).cast("boolean")), "training").count() == 4
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     files = tokenfile.write_token_files(frame.where("doc_id is null"), path, str(tmp_path / "files"), end_id=2)
