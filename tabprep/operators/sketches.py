@@ -21,29 +21,12 @@ def approx_quantiles(c: Column | str, qs: list[float], accuracy: int = 10000) ->
     return F.percentile_approx(c, qs, accuracy)
 
 
-def _misra_gries(batches, k: int, key: str):
-    import pandas as pd
-
-    acc = pd.Series(dtype="int64")
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        acc = acc.add(pdf[key].value_counts(), fill_value=0)
-        if len(acc) > k:
-            cut = acc.nlargest(k + 1).iloc[-1]
-            # Values tied at the cut stay with what is left of their counts, which may be 0.
-            acc = (acc.nlargest(k) - cut).clip(lower=0)
-    yield pd.DataFrame({key: acc.index.astype(object), "count": acc.values.astype("int64")})
-
-
-def heavy_hitters(df: DataFrame, key: str, k: int = 2047) -> DataFrame:
-    """Misra-Gries frequency estimates of the most frequent values of ``key``.
-
-    Every task keeps at most ``k`` counters over its rows; the summaries are summed per
-    value.  Each estimate is below the exact count by at most ``T / (k + 1)``, where T
-    is the number of rows, and every value more frequent than that is present.  Only
-    the summaries (at most k rows per task) are shuffled, never the raw values.
+def top_values(df: DataFrame, key: str, k: int, tracked: int = 100_000) -> DataFrame:
+    """The ``k`` most frequent values of ``key`` with estimates of their counts.
+
+    Every task sums up its rows in a frequent-items sketch of ``tracked`` counters, and only
+    the sketches travel.  An estimate is off by at most about ``3.5 / tracked`` of all rows,
+    and values no more frequent than that may be left out, also if fewer than ``k`` remain.
     """
-    schema = f"{key} string, count long"
-    summaries = df.select(key).mapInPandas(lambda it: _misra_gries(it, k, key), schema)
-    return summaries.groupBy(key).agg(F.sum("count").alias("count_estimate"))
+    found = df.where(F.col(key).isNotNull()).agg(F.expr(f"approx_top_k(`{key}`, {int(k)}, {int(tracked)})").alias("top"))
+    return found.select(F.inline("top")).select(F.col("item").alias(key), F.col("count").alias("count_estimate"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.codes import repair_country, validate_currency
 from tabprep.functions.values import MISSING_TOKEN, lenient_int, present
-from tabprep.operators import cleaning, csvlines, csvrecords, profiling
+from tabprep.operators import cleaning, csvlines, csvrecords, profiling, quality_profile
 from tabprep.session import fresh_path, versioned_path
 from tabprep.sources.files import csv_scan, parquet_sink
 from tabprep.sources.tables import read_campaign_csv_lines, read_campaigns, table_path
@@ -94,9 +94,9 @@ def prepare_campaigns_job(
 
     ``input_format`` is ``parquet`` or ``csv`` (a CSV export with a header, read with
     the ``false`` missing-value token).  For CSV, ``multi_line`` lets quoted fields hold
-    line breaks, at the cost of one task per file; ``escape`` is the character before a
-    quote inside a quoted field, a backslash unless given; ``schema`` saves reading the
-    header.  Returns the prepared table as written.
+    line breaks, at the cost of one task per file unless quotes are doubled; ``escape`` is
+    the character before a quote inside a quoted field, a backslash unless given; ``schema``
+    saves reading the header.  Returns the prepared table as written.
     """
     raw = csv_scan(spark, input_path, schema=schema, multi_line=multi_line, escape=escape) if input_format == "csv" else spark.read.parquet(input_path)
     if profile_path:
@@ -377,3 +377,20 @@ def campaign_copy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .filter(F.col("rows") > 1)
     )
+
+
+def update_export_quality(spark: SparkSession, export: DataFrame, store: str, version: int | None = None) -> DataFrame:
+    """Profile one raw campaign export and merge it into the monthly profile kept at ``store``.
+
+    Earlier exports are not read again.  ``version`` numbers the export; adding it once more
+    under the same number changes nothing.
+    """
+    columns = [c for c in cleaning.CAMPAIGN_COLUMNS if c != "exported_at"]
+    profile = quality_profile.column_profile(export, columns, cleaning.CAMPAIGN_INT_COLUMNS, "exported_at")
+    merged = quality_profile.readable(quality_profile.update_profile(spark, store, profile, version))
+    return merged.withColumnRenamed("month", "export_month")
+
+
+def campaign_export_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, unreadable and distinct values of each campaign column per month of export."""
+    return update_export_quality(spark, read_campaigns(spark, tables_dir), fresh_path(spark, "export_quality"))

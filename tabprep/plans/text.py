@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.functions.text import blank_quote_runs
-from tabprep.operators import csvlines, sketches, words
+from tabprep.operators import csvlines, ranking, sketches, words
 from tabprep.session import fresh_path
 from tabprep.sources.files import csv_scan_headerless, parquet_sink, text_scan, text_sink
 from tabprep.sources.tables import read_campaign_csv_lines, read_text_lines, table_path
@@ -49,14 +49,22 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    """The k most frequent words from one pass of per-task frequency summaries."""
-    w = words.words(read_text_lines(spark, tables_dir))
-    estimates = sketches.heavy_hitters(w, "word")
-    return estimates.orderBy(F.desc("count_estimate"), F.asc("word")).limit(k).select(
+    """The k most frequent words from one pass of per-task frequency sketches."""
+    estimates = sketches.top_values(words.words(read_text_lines(spark, tables_dir)), "word", k)
+    return estimates.orderBy(F.desc("count_estimate"), F.asc("word")).select(
         "word", F.col("count_estimate").cast("double").alias("count_estimate")
     )
 
 
+def word_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word with its rank by count and the share of all text that the words up to it
+    cover, to choose a vocabulary size."""
+    counts = words.word_count(read_text_lines(spark, tables_dir)).where("word != ''")
+    ranked = ranking.global_ranks(counts, [F.desc("count"), F.asc("word")], F.col("count"))
+    total = ranked.agg(F.max("running").alias("total"))
+    return ranked.crossJoin(F.broadcast(total)).select("word", "count", "rank", (F.col("running") / F.col("total")).alias("coverage"))
+
+
 def file_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.file_line_stats(read_text_lines(spark, tables_dir))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabprep.functions.values import MISSING_TOKEN
+from tabprep.sources.spanning import csv_scan_spanning
 
 
 def csv_scan(
@@ -23,15 +24,17 @@ def csv_scan(
 ) -> DataFrame:
     """CSV with a header; every column a string unless a schema is given.
 
-    ``multi_line`` lets quoted fields hold line breaks (each file is then read whole by
-    one task, so keep it for exports of moderate file size).
+    ``multi_line`` lets quoted fields hold line breaks.  With the escape ``"``, which
+    standard CSV uses, large files are still read by many tasks; with any other one each
+    file is read whole by one task, so keep that for exports of moderate file size.
     """
     reader = spark.read.option("header", True).option("nullValue", null_token).option("multiLine", multi_line)
     if escape is not None:
         reader = reader.option("escape", escape)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    table = reader.csv(path)
+    return csv_scan_spanning(spark, path, table.schema, null_token) if multi_line and escape == '"' else table
 
 
 def csv_scan_inferred(

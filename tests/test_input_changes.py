@@ -53,9 +53,9 @@ def test_streams_read_a_table_stored_as_a_folder(spark, replaceable, sf0001):
 
 def test_equally_frequent_words_keep_estimates(spark):
     words = spark.range(20_000, numPartitions=2).select(F.concat(F.lit("w"), "id").alias("word"))
-    found = sketches.heavy_hitters(words, "word").limit(100).collect()
+    found = sketches.top_values(words, "word", 100).collect()
     assert len(found) == 100
-    assert all(0 <= 1 - r["count_estimate"] <= 20_000 / 2048 for r in found)
+    assert all(abs(1 - r["count_estimate"]) <= 20_000 * 3.5 / 100_000 for r in found)
 
 
 def test_a_line_break_after_digits_is_no_integer(spark):

@@ -54,14 +54,27 @@ def test_approx_top_words_bounds(spark, sf001):
             assert w in got
 
 
-def test_heavy_hitters_error_bound_small_k(spark):
-    from tabprep.operators.sketches import heavy_hitters
+def test_top_values_keep_their_error_bound(spark):
+    from tabprep.operators.sketches import top_values
 
-    rows = [("a",)] * 50 + [("b",)] * 30 + [(f"w{i}",) for i in range(40)]
+    rows = [("a",)] * 5000 + [("b",)] * 3000 + [(f"w{i}",) for i in range(4000)] + [(None,)] * 9
     df = spark.createDataFrame(rows, "w string").repartition(3)
-    est = {r.w: r.count_estimate for r in heavy_hitters(df, "w", k=4).collect()}
-    bound = len(rows) / 5
-    assert 50 - bound <= est["a"] <= 50 and 30 - bound <= est["b"] <= 30
+    est = {r.w: r.count_estimate for r in top_values(df, "w", k=4, tracked=200).collect()}
+    bound = len(rows) * 3.5 / 200
+    assert abs(est["a"] - 5000) <= bound and abs(est["b"] - 3000) <= bound and None not in est
+    plan = top_values(df, "w", 4)._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+
+
+def test_word_ranks(spark, sf001):
+    """Against ranks and running totals computed in one place."""
+    con = duck(sf001)
+    exact = sorted(((w, c) for w, c in con.execute(S.WORD_COUNT_SQL).fetchall() if w), key=lambda r: (-r[1], r[0]))
+    total, running, want = sum(c for _, c in exact), 0, {}
+    for rank, (word, count) in enumerate(exact):
+        running += count
+        want[word] = (count, rank, pytest.approx(running / total))
+    assert {r["word"]: (r["count"], r["rank"], r["coverage"]) for r in T.word_ranks(spark, sf001).collect()} == want
 
 
 def test_quote_repair_round_trip_matches_direct_parse(spark, sf001):
