@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.llm.linking import comparison_units, connected_components, link_units
+from tabprep.llm.linking import comparison_units, connected_components, likely_among, link_units
 from tabprep.llm.texts import materialise, read_documents, shingle_hashes
 
 FACTOR, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -211,7 +211,7 @@ def ngram_jaccard_join(
 
     nameless = texts.where("id is null").select("place", "text").dropDuplicates(["place"])
     sources = texts.where("id is not null").select("place", "text").union(nameless)
-    compared = sources.join(wanted.hint("shuffle_hash"), F.col("place") == F.col("wanted")).select("text", "units")
+    compared = likely_among(sources, "place", wanted, "wanted").join(wanted.hint("shuffle_hash"), F.col("place") == F.col("wanted")).select("text", "units")
     links = link_units(compared.mapInArrow(fetch, "_unit long, node long, grams binary"), link)
     found = connected_components(links)
     placed = distinct.join(found, F.col("of") == F.col("node"), "left").select(

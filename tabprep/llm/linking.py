@@ -30,6 +30,20 @@ def link_groups(
     return link_units(comparison_units(members, group_col, member_col, unit_rows), link)
 
 
+def likely_among(rows: DataFrame, key_col: str, wanted: DataFrame, wanted_col: str, buckets: int = 2**20) -> DataFrame:
+    """``rows`` without most of those whose key is not wanted, so that a join after it shuffles less.
+
+    Only the hash buckets of the wanted keys are broadcast, which are ``buckets`` numbers at
+    most, however many keys there are.
+    """
+
+    def bucket(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+    held = wanted.select(bucket(wanted_col).alias("_bucket")).distinct()
+    return rows.join(F.broadcast(held), bucket(key_col) == F.col("_bucket"), "left_semi")
+
+
 def comparison_units(
     members: DataFrame, group_col: str, member_col: str, unit_rows: int, weight: Column | None = None
 ) -> DataFrame:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabprep.llm.linking import comparison_units, connected_components, link_units
+from tabprep.llm.linking import comparison_units, connected_components, likely_among, link_units
 from tabprep.llm.texts import materialise, read_documents, shingle_hashes
 
 UNIT_ROWS = 4096
@@ -88,7 +88,7 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
     # Written out, so that the join can split a passage that fills many rows.
     common = materialise(common)
     windows = chosen.select("id", F.explode(F.arrays_zip("start", "end", "node")).alias("w")).select("id", "w.*")
-    return windows.join(common, F.col("node") == F.col("passage_id")).select(
+    return likely_among(windows, "node", common, "passage_id").join(common, F.col("node") == F.col("passage_id")).select(
         "id", F.col("start").cast("long").alias("start"), F.col("end").cast("long").alias("end"), "passage_id", "n_copies"
     )
 
@@ -238,7 +238,8 @@ def repeated_passages(
                 sets = [np.unique(shingle_hashes(text[w["start"] : w["end"]].lower().split(), shingle_words)).tobytes() for w in wanted]
                 yield pa.record_batch({"_unit": [w["_unit"] for w in wanted], "node": [w["node"] for w in wanted], "shingles": sets})
 
-    compared = texts.where("text is not null").join(wanted.hint("shuffle_hash"), F.col("id") == F.col("doc")).select("text", "wanted")
+    sources = likely_among(texts.where("text is not null"), "id", wanted, "doc")
+    compared = sources.join(wanted.hint("shuffle_hash"), F.col("id") == F.col("doc")).select("text", "wanted")
     links = link_units(compared.mapInArrow(fetch, "_unit long, node long, shingles binary"), lambda unit: similar_sets(unit, similarity))
     found = connected_components(links)
     classes = passages.join(found, F.col("passage") == F.col("node"), "left").withColumn("passage_id", F.coalesce("component", "passage"))
