@@ -22,7 +22,7 @@ from tabprep.session import fresh_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; null and empty texts do not, and repeated rows stay repeated."""
     return docs.where(quality_rules("text")["kept"])
 
 
@@ -53,7 +53,7 @@ def keep_clean_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, with their number and digests."""
+    """Number and digests of the token ids of every row; a null text has none."""
     bpe = ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return token_digests(docs, bpe)
 
