@@ -66,3 +66,13 @@ def path_status(spark: SparkSession, path: str) -> str:
     if not files.exists(location):
         return "missing"
     return "folder" if files.getFileStatus(location).isDirectory() else "file"
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Say that all of a folder has been written; writing the folder anew removes the mark."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, True).close()
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    return path_status(spark, f"{folder}/_SUCCESS") == "file"

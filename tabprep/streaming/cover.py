@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.values import present
 from tabprep.plans import cover, cover_model
-from tabprep.session import fresh_path, path_status
+from tabprep.session import fresh_path, is_complete
 from tabprep.streaming.common import file_stream, run_to_end, table_stream_source
 
 
@@ -28,7 +28,7 @@ def score_cover_stream(spark: SparkSession, source_dir: str, model_path: str, ou
 
 def stream_score_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = cover_model.model_location(spark, tables_dir)
-    if path_status(spark, model) == "missing":
+    if not is_complete(spark, model):
         cover_model.cover_run(spark, tables_dir)
     base = fresh_path(spark, "stream_cover_scores")
     source = table_stream_source(spark, tables_dir, "cover_test")

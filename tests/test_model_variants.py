@@ -1,11 +1,14 @@
 """Variants of the two models, with small grids and forests."""
 
+import os
+
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabprep.operators import evaluation
 from tabprep.plans import campaign_model, campaigns, cover, cover_model
+from tabprep.streaming.cover import stream_score_cover
 
 
 @pytest.fixture
@@ -71,6 +74,15 @@ def test_cover_prediction_distribution(spark, sf0001, small_forests):
     assert [r["count"] for r in counts] == sorted((r["count"] for r in counts), reverse=True)
 
 
+def test_cover_stream_trains_anew_after_a_half_written_model(spark, sf0001, small_forests, monkeypatch, scratch):
+    path = f"{scratch}/model"
+    monkeypatch.setattr(cover_model, "model_location", lambda *_: path)
+    os.makedirs(f"{path}/metadata")
+    assert_every_cell_is_predicted(spark, sf0001, stream_score_cover(spark, sf0001))
+    monkeypatch.setattr(cover_model, "cover_run", None)  # the saved model is used from now on
+    assert_every_cell_is_predicted(spark, sf0001, stream_score_cover(spark, sf0001))
+
+
 def test_campaign_forest_beats_always_failure(spark, sf001):
     held = campaign_model.campaign_forest_model(spark, sf001)
     assert held.where("probability_1 not between 0 and 1 or prediction not in (0, 1)").count() == 0
