@@ -3,15 +3,17 @@
 A document's fingerprint has a bit set where more than half of its shingle hashes have it.
 Near copies share most shingles, so their fingerprints differ in few bits.
 
-Two fingerprints within ``max_bits`` differing bits agree entirely in at least one of
-``max_bits + 1`` blocks of their 64 bits, so only fingerprints that share a block are
-compared.  Within a block they are sorted by their number of set bits and compared in
-tiles by exclusive-or and bit counts; a pair of tiles whose bit counts lie further apart
-than ``max_bits`` is skipped.  No pair within the distance is lost.
+Two fingerprints within ``max_bits`` differing bits agree entirely in at least two of
+``max_bits + 2`` blocks of their 64 bits, so only fingerprints that share a pair of blocks
+are compared.  Those are sorted by their number of set bits and compared in tiles by
+exclusive-or and bit counts; a pair of tiles whose bit counts lie further apart than
+``max_bits`` is skipped.  No pair within the distance is lost.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,11 +75,10 @@ def fingerprint_links(prints: DataFrame, max_bits: int, unit_rows: int = UNIT_RO
 
     ``prints`` holds distinct ``(fingerprint, node)`` rows.
     """
-    edges = [64 * k // (max_bits + 1) for k in range(max_bits + 2)]
-    blocks = [
-        F.xxhash64(F.lit(low), F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low))
-        for low, high in zip(edges, edges[1:])
-    ]
+    edges = [64 * k // (max_bits + 2) for k in range(max_bits + 3)]
+    masks = [2**high - 2**low for low, high in zip(edges, edges[1:])]
+    both = [int(np.uint64(a | b).astype(np.int64)) for a, b in combinations(masks, 2)]
+    blocks = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(F.lit(mask))) for mask in both]
     shared = prints.withColumn("block", F.explode(F.array(*blocks)))
 
     def link(unit: pa.Table) -> pa.Table:

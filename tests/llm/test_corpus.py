@@ -131,6 +131,26 @@ def test_large_groups_are_split_without_losing_links(spark):
     assert {(r["node"], r["component"]) for r in found.collect()} == {(k, 0) for k in range(len(prints))}
 
 
+def test_fingerprints_within_the_distance_are_linked_and_others_are_not(spark):
+    """Random fingerprints, and neighbours of each at every distance up to two bits too far."""
+    rng = random.Random(12)
+    prints = [0, 2**64 - 1]
+    for _ in range(150):
+        prints.append(rng.getrandbits(64))
+        for bits in (1, 3, 4, 5, 6):
+            prints.append(prints[-1] ^ sum(1 << b for b in rng.sample(range(64), bits)))
+    prints = list(dict.fromkeys(prints))
+    for max_bits in (0, 4, 7):
+        component = list(range(len(prints)))
+        near = [[b for b, q in enumerate(prints) if (p ^ q).bit_count() <= max_bits] for p in prints]
+        while (lower := [min(component[b] for b in own) for own in near]) != component:
+            component = lower
+        rows = [(p - 2**64 if p >> 63 else p, k) for k, p in enumerate(prints)]
+        links = simhash.fingerprint_links(spark.createDataFrame(rows, "fingerprint long, node long"), max_bits)
+        found = {r["node"]: r["component"] for r in linking.connected_components(links).collect()}
+        assert [found.get(k, k) for k in range(len(prints))] == component
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert linking.connected_components(chain).where("component != 0").count() == 0
