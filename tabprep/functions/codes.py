@@ -21,3 +21,8 @@ def validate_currency(currency: Column | str, token: str = MISSING_TOKEN) -> Col
     """The currency when present and exactly three code points long, otherwise NULL."""
     c = present(currency, token)
     return F.when(F.length(c) == 3, c)
+
+
+def bare_code(value: Column | str, letters: int) -> Column:
+    """A code of exactly ``letters`` ASCII letters, in upper case and without spaces around it, otherwise NULL."""
+    return F.upper(F.nullif(F.regexp_extract(value, rf"^ *([A-Za-z]{{{letters}}}) *\z", 1), F.lit("")))

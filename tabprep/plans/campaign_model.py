@@ -323,8 +323,8 @@ def campaign_logistic_coefficients(spark: SparkSession, tables_dir: str, reg_par
     return spark.createDataFrame(rows, "feature string, position int, coefficient double")
 
 
-def campaign_forest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forest variant: held-out rows with the probability of success and the prediction."""
+def forest_run(spark: SparkSession, tables_dir: str) -> TuningResult:
+    """The forest variant, trained once per session and input."""
     key = (spark.sparkContext.applicationId, model_location(spark, tables_dir), "forest")
     if key not in _RUNS:
         run = tune_forest(campaigns.prepared(spark, tables_dir))
@@ -336,7 +336,12 @@ def campaign_forest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         f1, _ = report(run.held_out)
         log.info("forest chosen point %s, held-out weighted F1 %s", run.best, f1)
         _RUNS[key] = run
-    return _RUNS[key].held_out
+    return _RUNS[key]
+
+
+def campaign_forest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forest variant: held-out rows with the probability of success and the prediction."""
+    return forest_run(spark, tables_dir).held_out
 
 
 # --- feature tables -------------------------------------------------------------------

@@ -251,3 +251,23 @@ FROM ({PREPARED_CAMPAIGNS_SQL}) p GROUP BY 1 ORDER BY 1
 CAMPAIGN_COPY_COUNTS_SQL = """
 SELECT project_id, exported_at, count(*) AS rows FROM campaigns GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+CAMPAIGN_CODE_REPAIR_SQL = r"""
+WITH found AS (
+    SELECT project_id, exported_at,
+           coalesce(nullif(upper(regexp_extract(country, '^ *([A-Za-z]{2}) *\z', 1)), ''),
+                    nullif(upper(regexp_extract(currency, '^ *([A-Za-z]{2}) *\z', 1)), '')) AS country,
+           nullif(upper(regexp_extract(currency, '^ *([A-Za-z]{3}) *\z', 1)), '') AS currency
+    FROM campaigns),
+learnt AS (SELECT DISTINCT * FROM found WHERE country IS NOT NULL AND currency IS NOT NULL),
+pairs AS (
+    SELECT country, currency, count(*) AS n, sum(count(*)) OVER (PARTITION BY country) AS n_country,
+           sum(count(*)) OVER (PARTITION BY currency) AS n_currency
+    FROM learnt GROUP BY country, currency),
+by_country AS (SELECT country AS code, currency AS implied FROM pairs WHERE n * 100 >= 95 * n_country),
+by_currency AS (SELECT currency AS code, country AS implied FROM pairs WHERE n * 100 >= 95 * n_currency)
+SELECT project_id, exported_at, coalesce(country, k.implied) AS country, coalesce(currency, c.implied) AS currency,
+       country IS NULL AND k.implied IS NOT NULL AS country_learnt,
+       currency IS NULL AND c.implied IS NOT NULL AS currency_learnt
+FROM found LEFT JOIN by_country c ON country = c.code LEFT JOIN by_currency k ON currency = k.code
+"""

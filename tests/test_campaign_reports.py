@@ -1,5 +1,6 @@
 import pytest
 
+from tabprep.plans import campaign_codes
 from tabprep.plans import campaign_sql as S
 from tabprep.plans import campaigns as P
 from tests.oracle import assert_same
@@ -31,6 +32,7 @@ CASES = [
     (P.campaign_row_validation, S.CAMPAIGN_ROW_VALIDATION_SQL, False),
     (P.success_rate_by_goal_band, S.SUCCESS_RATE_BY_GOAL_BAND_SQL, True),
     (P.campaign_copy_counts, S.CAMPAIGN_COPY_COUNTS_SQL, False),
+    (campaign_codes.campaign_code_repair, S.CAMPAIGN_CODE_REPAIR_SQL, False),
 ]
 
 
