@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the current-state and export-timing jobs return."""
 
-from tabprep.plans.campaign_sql import PREPARED_CAMPAIGNS_SQL, lenient_int_sql
+from tabprep.plans.campaign_sql import PREPARED_CAMPAIGNS_SQL, day_number_sql, hours_sql, lenient_int_sql, present_sql
 
 LATEST_RECORDS_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
@@ -52,3 +52,20 @@ CAMPAIGN_CATEGORY_INDEX_SQL = " UNION ALL ".join(
        FROM ({PREPARED_CAMPAIGNS_SQL}) p)"""
     for c in ("country2", "currency2")
 )
+
+CAMPAIGN_LAUNCH_FEATURES_SQL = f"""
+WITH projects AS (
+  SELECT project_id, coalesce({present_sql('country')}, {present_sql('currency')}) AS country2,
+         {lenient_int_sql('final_status')} AS won, {lenient_int_sql('launched_at')} AS launched,
+         {lenient_int_sql('deadline')} AS ended
+  FROM ({LATEST_RECORDS_SQL}) l
+  WHERE {lenient_int_sql('goal')} > 0 AND {lenient_int_sql('final_status')} IN (0, 1)
+    AND {day_number_sql(lenient_int_sql('deadline'))} >= {day_number_sql(lenient_int_sql('launched_at'))}
+    AND {hours_sql(lenient_int_sql('created_at'), lenient_int_sql('launched_at'))} >= 0)
+SELECT p.project_id, p.country2,
+       count(*) FILTER (WHERE o.launched <= p.launched AND o.ended > p.launched) AS rivals,
+       count(*) FILTER (WHERE o.ended <= p.launched) AS decided,
+       avg(o.won) FILTER (WHERE o.ended <= p.launched) AS past_success_rate
+FROM projects p LEFT JOIN projects o ON p.country2 IS NOT DISTINCT FROM o.country2 AND p.project_id != o.project_id
+GROUP BY 1, 2
+"""

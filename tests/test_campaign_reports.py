@@ -1,6 +1,6 @@
 import pytest
 
-from tabprep.plans import campaign_codes
+from tabprep.plans import campaign_codes, campaign_market, snapshots_sql
 from tabprep.plans import campaign_sql as S
 from tabprep.plans import campaigns as P
 from tests.oracle import assert_same
@@ -33,6 +33,7 @@ CASES = [
     (P.success_rate_by_goal_band, S.SUCCESS_RATE_BY_GOAL_BAND_SQL, True),
     (P.campaign_copy_counts, S.CAMPAIGN_COPY_COUNTS_SQL, False),
     (campaign_codes.campaign_code_repair, S.CAMPAIGN_CODE_REPAIR_SQL, False),
+    (campaign_market.campaign_launch_features, snapshots_sql.CAMPAIGN_LAUNCH_FEATURES_SQL, False),
 ]
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabprep.operators import bootstrap, calibration
-from tabprep.plans import campaign_codes, campaign_studies
+from tabprep.plans import campaign_codes, campaign_market, campaign_studies
 
 
 def test_calibration_mends_overconfident_scores(spark):
@@ -86,3 +86,21 @@ def test_calibrated_scores_of_held_out_campaigns(spark, sf001):
     assert 0 <= rows[0].calibrated_1 and rows[-1].calibrated_1 <= 1
     successes = sum(r.final_status for r in rows)
     assert abs(sum(r.calibrated_1 for r in rows) - successes) < 3 * len(rows) ** 0.5
+
+
+def test_launch_features_count_what_was_known_at_launch(spark):
+    rng = random.Random(9)
+    rows = []
+    for k in range(400):  # many equal seconds, some over a day apart, some ended before they began
+        launched = rng.choice([rng.randrange(0, 40), rng.randrange(86_380, 86_420), rng.randrange(0, 500_000)])
+        ended = max(0, launched + rng.choice([-5, 0, 1, 20, 90_000, 200_000]))
+        rows.append((f"prj{k}", rng.choice(["US", "US", "us", None]), rng.randrange(2), launched, ended))
+    frame = spark.createDataFrame(rows, "project_id string, country2 string, final_status int, launched int, ended int")
+    found = {r.project_id: tuple(r)[2:] for r in campaign_market.launch_features(frame).collect()}
+    assert len(found) == len(rows)
+    for project, country, _, at, _ in rows:
+        others = [r for r in rows if r[1] == country and r[0] != project]
+        decided = [r[2] for r in others if r[4] <= at]
+        rivals = sum(r[3] <= at < r[4] for r in others)
+        assert found[project][:2] == (rivals, len(decided))
+        assert found[project][2] == (pytest.approx(sum(decided) / len(decided)) if decided else None)
