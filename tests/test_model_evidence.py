@@ -1,13 +1,15 @@
-"""Calibration, bootstrap intervals and learnt code rules on rows with a known answer."""
+"""Calibration, bootstrap intervals, learnt code rules and market features on rows with a known answer."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from tabprep.operators import bootstrap, calibration
-from tabprep.plans import campaign_codes, campaign_market, campaign_studies
+from tabprep.operators import bootstrap, calibration, evaluation
+from tabprep.plans import campaign_codes, campaign_market, campaign_model, campaign_studies
 
 
 def test_calibration_mends_overconfident_scores(spark):
@@ -88,6 +90,19 @@ def test_calibrated_scores_of_held_out_campaigns(spark, sf001):
     assert abs(sum(r.calibrated_1 for r in rows) - successes) < 3 * len(rows) ** 0.5
 
 
+def test_models_are_compared_on_the_same_campaigns(spark, sf001, monkeypatch):
+    run = campaign_model.tuned_run(spark, sf001)
+    small = Pipeline(stages=[*campaign_model.feature_stages(55), campaign_model.forest(3, 4)]).fit(run.train)
+    monkeypatch.setattr(campaign_model, "forest_run", lambda *_: replace(run, model=small))
+    found = {r.model: r for r in campaign_studies.campaign_model_comparison(spark, sf001).collect()}
+    assert list(found) == ["logistic", "log_goal", "forest", "always_0"]
+    for name, held in (("logistic", run.held_out), ("log_goal", campaign_model.campaign_goal_log_model(spark, sf001))):
+        assert found[name].weighted_f1 == pytest.approx(evaluation.weighted_f1(held, "final_status", "prediction").first()["weighted_f1"])
+    assert tuple(found["logistic"])[4:] == (0, 0, 0)
+    for r in found.values():
+        assert r.f1_low <= r.weighted_f1 <= r.f1_high and r.gain == pytest.approx(r.weighted_f1 - found["logistic"].weighted_f1)
+
+
 def test_launch_features_count_what_was_known_at_launch(spark):
     rng = random.Random(9)
     rows = []
