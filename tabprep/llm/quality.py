@@ -5,15 +5,22 @@ compresses is encoded or random.  Zstandard ratios (compressed bytes per byte) o
 whole document and of fixed chunks are held against limits that depend on the length,
 because short inputs leave the compressor little to refer back to, and on the bytes per
 character, because letters of several bytes compress better.
+
+General limits catch only what no prose reaches.  ``learn_bands`` draws narrower ones from
+documents known to be good, for the lengths and scripts that have enough of them.
 """
 
 from __future__ import annotations
 
+from math import floor, log2
+
 import numpy as np
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabprep.llm.texts import read_documents, text_function
+from tabprep.session import path_status
 
 WHITE_SPACE = b" \t\n\v\f\r"
 CONTINUATION = bytes(range(0x80, 0xC0))
@@ -61,10 +68,49 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
-def in_band(ratio: float, text: bytes, bands: tuple) -> bool:
-    _, low, high = [band for band in bands if band[0] <= len(text)][-1]
-    n_chars = len(text.translate(None, CONTINUATION))
-    return low * (n_chars / max(1, len(text))) ** 0.5 <= ratio <= high
+def in_band(ratio: float, text: bytes, bands: tuple, learnt: dict[tuple[int, int], tuple[float, float]]) -> bool:
+    """Whether a ratio suits the text: by the learnt limits of its length and script, or else the general ones."""
+    size = max(1, len(text))
+    n_chars = max(1, len(text.translate(None, CONTINUATION)))
+    limits = learnt.get((floor(2 * log2(size)), floor(size / n_chars + 0.5)))
+    if limits is None:
+        _, low, high = [band for band in bands if band[0] <= len(text)][-1]
+        limits = low * (n_chars / size) ** 0.5, high
+    return limits[0] <= ratio <= limits[1]
+
+
+def learn_bands(
+    docs: DataFrame,
+    good_ids: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    tolerance: float = 4.0,
+    min_documents: int = 30,
+) -> dict[tuple[int, int], tuple[float, float]]:
+    """Limits of the ratio by length and script, from the documents whose ids ``good_ids`` lists.
+
+    A class is half an octave of length and a whole number of bytes per character.  Its limits
+    lie ``tolerance`` standard deviations from the mean ratio of its good documents; a class
+    with fewer than ``min_documents`` of them gets none.  All listed documents that pass the
+    word rules count, and only their figures are shuffled, not their texts.  Rows without an id
+    or text count for nothing, an id listed twice counts once, and no rows give no limits.
+    """
+    size, n_chars = F.octet_length(text_col), F.char_length(text_col)
+    figures = docs.select(
+        F.col(id_col).alias("id"),
+        F.floor(2 * F.log2(size)).alias("length"),
+        F.floor(size / n_chars + 0.5).alias("script"),
+        quality_rules(text_col).alias("quality"),
+    )
+    good = figures.join(good_ids.select(F.col(id_col).alias("id")).distinct(), "id").where("not quality.base_failed")
+    ratio = F.col("quality.zstd_ratio")
+    classes = good.groupBy("length", "script").agg(
+        F.count("*").alias("n"), F.avg(ratio).alias("mean"), F.stddev(ratio).alias("deviation")
+    )
+    return {
+        (row["length"], row["script"]): (row["mean"] - tolerance * row["deviation"], row["mean"] + tolerance * row["deviation"])
+        for row in classes.where(F.col("n") >= max(2, min_documents)).collect()
+    }
 
 
 def quality_rules(
@@ -75,19 +121,23 @@ def quality_rules(
     chunk_bytes: int = CHUNK_BYTES,
     max_bad_chunks: float = MAX_BAD_CHUNKS,
     level: int = 3,
+    learnt: dict[tuple[int, int], tuple[float, float]] | None = None,
 ) -> Column:
     """The statistics of a text column and the verdict ``kept``, as one struct per row.
 
     ``base_failed``: under ``min_words`` words, or more than ``max_repeated`` of them in
     repeated three-word windows.  Otherwise a document is kept if its ratio lies in the band
     of its length and at most ``max_bad_chunks`` of its chunks leave the band of theirs.  A
-    last chunk of under half the size joins the one before.
+    last chunk of under half the size joins the one before.  Limits in ``learnt``, as
+    ``learn_bands`` returns them, go before ``bands``.
 
     A null or empty text has no words and fails.  Very long texts are compressed whole.  Each
     row is judged on its own, so repeated rows get equal results and the other columns of a
     table do not matter.
     """
 
+    learnt = learnt or {}
+
     def judge(text: bytes) -> tuple:
         words = text.split()
         lines = [line for line in text.split(b"\n") if line.strip()]
@@ -96,11 +146,11 @@ def quality_rules(
         ratio = len(compress(text)) / len(text) if text else 0.0
         cuts = range(0, max(1, len(text) - chunk_bytes // 2), chunk_bytes)
         chunks = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])] if len(text) > chunk_bytes else []
-        bad = sum(not in_band(len(compress(c)) / len(c), c, bands) for c in chunks)
+        bad = sum(not in_band(len(compress(c)) / len(c), c, bands, learnt) for c in chunks)
         failed = len(words) < min_words or repeats > max_repeated * len(words)
         word_chars = len(text.translate(None, WHITE_SPACE + CONTINUATION))
         n_symbols = len(text) - len(text.translate(None, SYMBOLS))
-        kept = not failed and in_band(ratio, text, bands) and bad <= max_bad_chunks * len(chunks)
+        kept = not failed and in_band(ratio, text, bands, learnt) and bad <= max_bad_chunks * len(chunks)
         return (
             len(words),
             word_chars,
@@ -117,7 +167,16 @@ def quality_rules(
     return text_function(judge, SCHEMA)(text)
 
 
+def labelled_bands(spark: SparkSession, docs: DataFrame, tables_dir: str) -> dict[tuple[int, int], tuple[float, float]]:
+    """Limits learnt from the documents that the ``labels`` table calls good; none where there is no such table."""
+    path = f"{tables_dir.rstrip('/')}/labels.parquet"
+    if path_status(spark, path) == "missing":
+        return {}
+    return learn_bands(docs, spark.read.parquet(path).where("quality = 1"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Statistics and the keep verdict of every document."""
+    """Statistics and the keep verdict of every document, by limits learnt from the labelled ones."""
     docs = read_documents(spark, tables_dir)
-    return docs.select("doc_id", quality_rules("text").alias("quality")).select("doc_id", "quality.*")
+    verdict = quality_rules("text", learnt=labelled_bands(spark, docs, tables_dir))
+    return docs.select("doc_id", verdict.alias("quality")).select("doc_id", "quality.*")

@@ -104,6 +104,26 @@ def test_quality_rules_keep_real_prose_and_text_with_symbols(spark):
     assert [found[k]["kept"] for k in range(3)] == [True, True, True]
 
 
+def test_quality_bands_learnt_from_good_documents(spark, empty):
+    def strewn(text):  # made up for the test
+        return " ".join(word + "$%&"[k % 3] * 3 for k, word in enumerate(text.split()))
+
+    good = [(k, prose(1000 + k, 200 + 10 * k)) for k in range(80)]
+    new = [(k, prose(1000 + k, 400)) for k in range(80, 100)]
+    bad = [(k + 20, strewn(text)) for k, text in new]
+    other_script = [(200, "".join(chr(0x905 + ord(c) % 50) if c != " " else c for c in prose(9, 400)))]
+    odd = [(None, prose(8, 400)), (300, None), (301, "")]
+    frame = spark.createDataFrame(good + new + bad + other_script + odd, "doc_id long, text string")
+    good_ids = spark.createDataFrame([(k,) for k, _ in good] * 2 + [(None,), (300,), (301,)], "doc_id long")
+
+    learnt = quality.learn_bands(frame, good_ids, min_documents=10)
+    assert learnt and {script for _, script in learnt} == {1}
+    kept = {r["doc_id"] for r in frame.where(quality.quality_rules("text", learnt=learnt)["kept"]).collect()}
+    assert kept >= {k for k, _ in good + new + other_script}
+    assert not kept & {k for k, _ in bad + odd[1:]}
+    assert quality.learn_bands(frame, good_ids, min_documents=1000) == {} == quality.learn_bands(empty, good_ids)
+
+
 def test_simhash_links_all_fingerprints_within_the_distance(docs, empty):
     found = by_id(simhash.simhash_near_dedup(docs, 4, 4))
     prints = {}
