@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from tabprep.llm.bpe import ByteBpe, token_digests
 from tabprep.llm.decontamination import benchmark_overlap
 from tabprep.llm.lines import drop_common_lines
-from tabprep.llm.quality import quality_rules
+from tabprep.llm.quality import labelled_bands, quality_rules
 from tabprep.llm.simhash import simhash_near_dedup
 from tabprep.llm.texts import read_documents
 from tabprep.session import fresh_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules; null and empty texts do not, and repeated rows stay repeated."""
-    return docs.where(quality_rules("text")["kept"])
+    """Documents that pass the quality rules, with limits learnt from the labelled ones.
+
+    Null and empty texts do not pass, and repeated rows stay repeated.
+    """
+    return docs.where(quality_rules("text", learnt=labelled_bands(spark, docs, tables_dir))["kept"])
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
