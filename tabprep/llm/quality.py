@@ -102,10 +102,11 @@ def learn_bands(
         F.floor(size / n_chars + 0.5).alias("script"),
         quality_rules(text_col).alias("quality"),
     )
-    good = figures.join(good_ids.select(F.col(id_col).alias("id")).distinct(), "id").where("not quality.base_failed")
-    ratio = F.col("quality.zstd_ratio")
+    good = figures.join(good_ids.select(F.col(id_col).alias("id")).distinct(), "id")
+    # A condition in place of a filter, which Spark would move below the join and judge every text twice for.
+    ratio = F.when(~F.col("quality.base_failed"), F.col("quality.zstd_ratio"))
     classes = good.groupBy("length", "script").agg(
-        F.count("*").alias("n"), F.avg(ratio).alias("mean"), F.stddev(ratio).alias("deviation")
+        F.count(ratio).alias("n"), F.avg(ratio).alias("mean"), F.stddev(ratio).alias("deviation")
     )
     return {
         (row["length"], row["script"]): (row["mean"] - tolerance * row["deviation"], row["mean"] + tolerance * row["deviation"])
