@@ -145,26 +145,24 @@ def _prepared_projection(raw: DataFrame, token: str, keys: tuple[str, ...] = ())
     )
 
 
-def prepared_keep_condition():
-    """Rows the cleaning keeps: non-negative durations, positive goal, label 0 or 1."""
-    return (
-        (F.col("days_campaign") >= 0)
-        & (F.col("hours_prepa") >= 0)
-        & (F.col("goal") > 0)
-        & F.col("final_status").isin(0, 1)
-    )
+def prepared_keep_condition(decided: bool = True):
+    """Rows the cleaning keeps: non-negative durations, positive goal and, if ``decided``, label 0 or 1."""
+    usable = (F.col("days_campaign") >= 0) & (F.col("hours_prepa") >= 0) & (F.col("goal") > 0)
+    return usable & F.col("final_status").isin(0, 1) if decided else usable
 
 
-def prepare_campaigns(raw: DataFrame, token: str = MISSING_TOKEN, keys: tuple[str, ...] = ()) -> DataFrame:
+def prepare_campaigns(raw: DataFrame, token: str = MISSING_TOKEN, keys: tuple[str, ...] = (),
+                      decided: bool = True) -> DataFrame:
     """Clean raw campaign records into the table the success model trains on.
 
     Integers are read leniently, the country is repaired from the currency field,
     invalid currencies are blanked, text is lower-cased and joined, epochs become UTC
     text, and the two durations are derived.  Rows with a negative duration, a goal
     that is not positive or a label other than 0 and 1 are dropped (NULL fails).  The
-    columns named in ``keys`` come first, as they are.
+    columns named in ``keys`` come first, as they are.  Without ``decided``, campaigns that
+    have no outcome yet stay, whatever their label holds.
     """
-    return _prepared_projection(raw, token, keys).filter(prepared_keep_condition())
+    return _prepared_projection(raw, token, keys).filter(prepared_keep_condition(decided))
 
 
 def prepare_campaigns_draft(raw: DataFrame, token: str = MISSING_TOKEN) -> DataFrame:

@@ -242,9 +242,13 @@ def tuned_run(spark: SparkSession, tables_dir: str) -> TuningResult:
     return _RUNS[key]
 
 
+def goal_log_location(spark: SparkSession, tables_dir: str) -> str:
+    return versioned_path(spark, "campaign_goal_log_model", table_path(tables_dir, "campaigns"))
+
+
 def goal_log_run(spark: SparkSession, tables_dir: str) -> TuningResult:
     """The run with the logarithm of the goal, trained once per session and input."""
-    model_path = versioned_path(spark, "campaign_goal_log_model", table_path(tables_dir, "campaigns"))
+    model_path = goal_log_location(spark, tables_dir)
     key = (spark.sparkContext.applicationId, model_path, "logistic")
     if key not in _RUNS:
         _RUNS[key] = train_campaign_model_job(spark, prepared_table(spark, tables_dir), model_path,

@@ -108,13 +108,14 @@ def prepare_campaigns_job(
 CAMPAIGN_KEY = "prj[0-9]{12},"
 
 
-def prepare_campaign_exports_job(lines: DataFrame, output_path: str, rejected_path: str) -> DataFrame:
+def prepare_campaign_exports_job(lines: DataFrame, output_path: str, rejected_path: str, decided: bool = True) -> DataFrame:
     """Parse CSV export lines ``(file_path, line_no, value)``, clean the records and write them.
 
     Unlike a CSV scan, this copes with quotes that a broken record leaves open, and reads one
     large file with many tasks.  Records that are broken or have the wrong number of fields
     go to ``rejected_path`` with their file, first line and text.  Returns the prepared
-    table as written, which keeps ``file_path`` and ``line_no``.
+    table as written, which keeps ``file_path`` and ``line_no``.  Without ``decided``, it also
+    holds campaigns that have no outcome yet.
     """
     columns = csvlines.CAMPAIGN_CSV_HEADER.split(",")
     records = csvrecords.csv_records(lines, csvlines.CAMPAIGN_CSV_HEADER, CAMPAIGN_KEY).persist(StorageLevel.DISK_ONLY)
@@ -123,7 +124,7 @@ def prepare_campaign_exports_job(lines: DataFrame, output_path: str, rejected_pa
     parquet_sink(records.where(~complete).select("file_path", "line_no", reason.alias("reason"), "record"), rejected_path)
     keys = ("file_path", "line_no")
     raw = records.where(complete).select(*keys, *[F.col("fields")[k].alias(c) for k, c in enumerate(columns)])
-    parquet_sink(cleaning.prepare_campaigns(raw, keys=keys), output_path)
+    parquet_sink(cleaning.prepare_campaigns(raw, keys=keys, decided=decided), output_path)
     records.unpersist()
     return lines.sparkSession.read.parquet(output_path)
 
