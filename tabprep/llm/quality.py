@@ -95,7 +95,7 @@ def learn_bands(
     word rules count, and only their figures are shuffled, not their texts.  Rows without an id
     or text count for nothing, an id listed twice counts once, and no rows give no limits.
     """
-    size, n_chars = F.octet_length(text_col), F.char_length(text_col)
+    size, n_chars = F.octet_length(text_col), F.greatest(F.char_length(text_col), F.lit(1))
     figures = docs.select(
         F.col(id_col).alias("id"),
         F.floor(2 * F.log2(size)).alias("length"),
