@@ -32,8 +32,14 @@ def order_by_count(counts: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("count"), F.asc("word"))
 
 
-def word_count_per_file(lines: DataFrame, col: str = "value") -> DataFrame:
-    return words(lines, col, keep=("file_path",)).groupBy("file_path", "word").count()
+def word_count_per_file(lines: DataFrame, col: str = "value", task_chars: int = 4_000_000) -> DataFrame:
+    """``file_path, word, count``.  Most words are rare within a file, so counting them before
+    the shuffle saves little and needs much memory.  They are dealt by file and word to as many
+    tasks as there are ``task_chars`` characters, so a task's memory does not grow with the text.
+    """
+    chars = lines.agg(F.sum(F.length(col))).first()[0] or 0
+    dealt = words(lines, col, keep=("file_path",)).repartition(chars // task_chars + 1, "file_path", "word")
+    return dealt.groupBy("file_path", "word").count()
 
 
 def distinct_word_totals(lines: DataFrame, col: str = "value") -> DataFrame:

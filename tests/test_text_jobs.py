@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabprep.functions.text import split_words
-from tabprep.operators import csvlines
+from tabprep.operators import csvlines, words
 from tabprep.plans import text as T
 from tabprep.plans import text_sql as S
 from tests.oracle import assert_same, duck
@@ -106,3 +106,10 @@ def test_quote_repair_golden_lines(spark, scratch):
     assert got[6] == [" ", None, None, None]
     with pytest.raises(Exception):
         T.repair_csv_job(spark, lines, os.path.join(scratch, "repaired"))
+
+
+def test_more_text_is_counted_by_more_tasks(spark):
+    lines = spark.createDataFrame([("a.txt", i, f"w{i} same") for i in range(200)], "file_path string, line_no long, value string")
+    counts = words.word_count_per_file(lines, task_chars=100)
+    assert counts.rdd.getNumPartitions() == lines.selectExpr("sum(length(value))").first()[0] // 100 + 1
+    assert {r.word: r["count"] for r in counts.collect()} == {"same": 200} | {f"w{i}": 1 for i in range(200)}
