@@ -53,7 +53,8 @@ STARTS = np.array(
     bool,
 )
 BLOCK = 1 << 20
-GROUP_BYTES = 4 << 20
+# Bytes of text scanned together; the scan takes some 25 times as much memory.
+GROUP_BYTES = 1 << 20
 
 
 @cache
@@ -170,7 +171,7 @@ def in_groups(texts: list[bytes], size: int = GROUP_BYTES) -> Iterator[list[byte
 class PieceCache(dict):
     """Packed ids of pieces, each encoded once; the oldest half goes when ``limit`` is reached."""
 
-    def __init__(self, encode: Callable[[bytes], list[int]], dtype: str, limit: int = 600_000):
+    def __init__(self, encode: Callable[[bytes], list[int]], dtype: str, limit: int = 300_000):
         self.encode, self.dtype, self.limit = encode, dtype, limit
 
     def __missing__(self, piece: bytes) -> bytes:

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -15,7 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tabprep.llm import bpe, decontamination, langid, lines, linking, lm, passages, quality, secrets, simhash, texts, tokenfile
+from tabprep.llm import bpe, decontamination, langid, lines, linking, lm, passages, pretokens, quality, secrets, simhash, texts, tokenfile
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -216,6 +217,17 @@ def test_bpe_equals_the_library_and_decodes(spark, docs):
         assert bytes(row["back"]).decode() == text
 
 
+def test_encoding_many_short_texts_takes_little_memory():
+    """A worker scans a bounded part of its texts at a time."""
+    pretokens.symbol_table(), pretokens.function_tables()
+    pieces = pretokens.PieceCache(lambda piece: [len(piece)], "<u4")
+    tracemalloc.start()
+    n_ids = sum(len(ids) // 4 for ids in pieces.encode_texts([b"short words of one text " * 40] * 8000))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_ids == 8000 * 201 and peak < 50_000_000
+
+
 def test_token_files(spark, docs, empty, tmp_path):
     tokenizers = os.environ["TOKENIZER_DIR"]
     with open(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"), "rb") as f:
