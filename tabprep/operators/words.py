word_count_per_file: shuffle lines instead of their words

Symptom: word_count_per_file spilled to disk while it wrote its shuffle, once the text needed more than 200 tasks.
Evidence: On 0.43 GB of text lines (11.5 million), 127 million rows of file name and word went through the shuffle; the map tasks held up to 1543 MB each and spilled 1023 MB.
Fix: Lines are shuffled by file and split into words afterwards. Files of more than a quarter of a task's text are counted in parts, whose counts are added up.
Effect: at 1 GB of input CPU 475 -> 404 s, shuffle 1.37 -> 0.84 GB, spill 1.28 -> 0.00 GB, read 0.90 -> 1.36 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 839 -> 134 MB; at 6 GB of input CPU 1699 -> 1552 s, shuffle 9.48 -> 4.96 GB, spill 9.48 -> 0.00 GB, read 5.33 -> 8.08 GB, longest task 28 -> 5 s, peak JVM execution memory of a task 1208 -> 369 MB; with hot keys, at 1 GB of input CPU 571 -> 427 s, shuffle 1.37 -> 0.84 GB, spill 1.28 -> 0.00 GB, read 0.90 -> 1.36 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 839 -> 134 MB.

@@ -7,6 +7,7 @@ word) is pre-summed inside every task before the shuffle.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +33,38 @@ def order_by_count(counts: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("count"), F.asc("word"))
 
 
+def _counts_within(lines: DataFrame, col: str, keys: list[str], tasks: int) -> DataFrame:
+    """``keys, word, count``, with the lines that share ``keys`` brought to one task before they are split."""
+    dealt = lines.select(*keys, col).repartition(tasks, *keys)
+    return words(dealt, col, keep=tuple(keys)).groupBy(*keys, "word").count()
+
+
 def word_count_per_file(lines: DataFrame, col: str = "value", task_chars: int = 4_000_000) -> DataFrame:
-    """``file_path, word, count``.  Most words are rare within a file, so counting them before
-    the shuffle saves little and needs much memory.  They are dealt by file and word to as many
-    tasks as there are ``task_chars`` characters, so a task's memory does not grow with the text.
+    """``file_path, word, count`` of lines with ``file_path`` and ``line_no``.
+
+    A line is far smaller than a row for each of its words, so lines are shuffled, and tasks count
+    the words of whole files.  A file of more than a quarter of ``task_chars`` characters is counted
+    in parts of that size, and the counts of its parts are added up.  There is a task for every
+    ``task_chars`` characters, so what a task holds does not grow with the text.  Only the names of
+    files counted in parts are broadcast, at most four for each task.
     """
-    chars = lines.agg(F.sum(F.length(col))).first()[0] or 0
-    dealt = words(lines, col, keep=("file_path",)).repartition(chars // task_chars + 1, "file_path", "word")
-    return dealt.groupBy("file_path", "word").count()
+    part_chars = max(1, task_chars // 4)
+    sizes = lines.groupBy("file_path").agg(F.sum(F.length(col)).alias("chars"))
+    large = F.when(F.col("chars") > part_chars, F.col("file_path")).alias("large")
+    chars = {r["large"]: r["chars"] or 0 for r in sizes.groupBy(large).agg(F.sum("chars").alias("chars")).collect()}
+    whole_chars = chars.pop(None, None)
+    tasks = (whole_chars or 0) // task_chars + 1
+    if not chars:
+        return _counts_within(lines, col, ["file_path"], tasks)
+    part_tasks = sum(chars.values()) // task_chars + 1
+    numbers = pa.table({"file_path": list(chars), "parts": [-(-n // part_chars) for n in chars.values()]})
+    in_parts = F.broadcast(lines.sparkSession.createDataFrame(numbers))
+    parts = lines.join(in_parts, "file_path").withColumn("part", F.pmod(F.hash("line_no"), "parts"))
+    counts = _counts_within(parts, col, ["file_path", "part"], part_tasks).repartition(part_tasks, "file_path", "word")
+    added = counts.groupBy("file_path", "word").agg(F.sum("count").alias("count"))
+    if whole_chars is None:
+        return added
+    return _counts_within(lines.join(in_parts, "file_path", "left_anti"), col, ["file_path"], tasks).union(added)
 
 
 def distinct_word_totals(lines: DataFrame, col: str = "value") -> DataFrame:

@@ -113,3 +113,26 @@ def test_more_text_is_counted_by_more_tasks(spark):
     counts = words.word_count_per_file(lines, task_chars=100)
     assert counts.rdd.getNumPartitions() == lines.selectExpr("sum(length(value))").first()[0] // 100 + 1
     assert {r.word: r["count"] for r in counts.collect()} == {"same": 200} | {f"w{i}": 1 for i in range(200)}
+
+
+def test_lines_are_shuffled_instead_of_their_words(spark):
+    """A word of a small file crosses no shuffle, and only distinct words of a large file do."""
+    rows = [("small.txt", i, "a b a") for i in range(20)] + [("large.txt", i, "a b  c") for i in range(500)]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, value string")
+    small = words.word_count_per_file(lines.where("file_path = 'small.txt'"))._jdf.queryExecution().optimizedPlan().toString()
+    assert small.index("Generate explode") < small.index("RepartitionByExpression") and small.count("RepartitionByExpression") == 1
+    both = words.word_count_per_file(lines, task_chars=1000)
+    assert sorted(map(tuple, both.collect())) == sorted(
+        [("small.txt", "a", 40), ("small.txt", "b", 20)] + [("large.txt", w, 500) for w in ("a", "b", "", "c")]
+    )
+
+
+@pytest.mark.parametrize("task_chars", [40, 4_000_000])
+def test_words_per_file_of_odd_rows(spark, task_chars):
+    """Missing names, numbers and values, repeated rows and empty lines, in files counted whole and in parts."""
+    rows = [(None, 1, "a b")] * 30 + [("f", None, "a a")] * 20 + [("f", 2, None), ("f", 3, ""), ("f", 3, ""), ("f", 4, "  "), ("g", 1, None)]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, value string")
+    got = {(r["file_path"], r["word"]): r["count"] for r in words.word_count_per_file(lines, task_chars=task_chars).collect()}
+    want = {(r["file_path"], r["word"]): r["count"] for r in words.words(lines, keep=("file_path",)).groupBy("file_path", "word").count().collect()}
+    assert got == want and got[None, "a"] == 30 and got["f", "a"] == 40 and got["f", ""] == 2
+    assert words.word_count_per_file(lines.limit(0), task_chars=task_chars).collect() == []
