@@ -55,13 +55,16 @@ def repeated_words(words: list[bytes]) -> int:
     n = len(words)
     if n < 4:
         return 0
-    codes: dict[bytes, int] = {}
-    word = np.fromiter((codes.setdefault(w, len(codes)) for w in words), np.int64, n)
-    if len(codes) == n:
+    last = dict(zip(words, range(n)))  # numbers equal words alike
+    if len(last) == n:
         return 0
-    pair = np.unique(word[:-1] * n + word[1:], return_inverse=True)[1]
-    _, window, count = np.unique(pair[:-1] * n + word[2:], return_inverse=True, return_counts=True)
-    repeats = count[window] > 1
+    word = np.fromiter(map(last.__getitem__, words), np.int64, n)
+    pair, third = word[:-2] * n + word[1:-1], word[2:]
+    order = np.lexsort((third, pair))  # brings equal windows next to each other
+    pair, third = pair[order], third[order]
+    same = (pair[1:] == pair[:-1]) & (third[1:] == third[:-1])
+    repeats = np.zeros(n - 2, bool)
+    repeats[order[1:][same]] = repeats[order[:-1][same]] = True
     covered = np.zeros(n, bool)
     for k in range(3):
         covered[k : n - 2 + k] |= repeats

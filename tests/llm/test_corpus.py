@@ -74,6 +74,17 @@ def test_quality_statistics(docs, empty):
     assert judged(empty).count() == 0
 
 
+@pytest.mark.parametrize("distinct", [1, 2, 3, 8, 40])
+def test_repeated_words_of_short_and_repetitive_texts(distinct):
+    """Windows that overlap, meet at either end or come many times, against a plain count."""
+    rng = random.Random(distinct)
+    for n in [*range(8), *[40] * 50]:
+        words = [b"%d" % rng.randrange(distinct) for _ in range(n)]
+        windows = list(zip(words, words[1:], words[2:]))
+        covered = {k + j for k, window in enumerate(windows) if windows.count(window) > 1 for j in range(3)}
+        assert quality.repeated_words(words) == len(covered)
+
+
 def test_quality_bands_reject_repetitive_and_random_text(spark):
     rng = random.Random(5)
     rows = [(0, "on and on it goes " * 90), (1, " ".join(base64.b64encode(rng.randbytes(60)).decode() for _ in range(90)))]
