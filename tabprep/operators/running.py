@@ -21,5 +21,7 @@ def running_totals(changes: DataFrame, group: str, second: str, measures: list[s
     before = slots.select("_group", "_of", *(F.coalesce(F.sum(f"_{m}").over(earlier), F.lit(0)).alias(f"_{m}") for m in measures))
     so_far = Window.partitionBy(group, "_slot").orderBy(second).rowsBetween(Window.unboundedPreceding, 0)
     within = seconds.select(group, second, "_slot", *(F.sum(m).over(so_far).alias(m) for m in measures))
-    same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_slot") == F.col("_of"))
-    return within.join(before, same).select(group, second, *((F.col(m) + F.col(f"_{m}")).alias(m) for m in measures))
+    # Spark would filter one side below the sums for a plain equality, and then compute them for each side.
+    same = F.col(group).eqNullSafe(F.col("_group")) & F.col("_slot").eqNullSafe(F.col("_of"))
+    totals = within.join(before, same).where(F.col(second).isNotNull())
+    return totals.select(group, second, *((F.col(m) + F.col(f"_{m}")).alias(m) for m in measures))

@@ -10,6 +10,12 @@ from tabprep.operators import cleaning, snapshot
 from tabprep.operators.running import running_totals
 from tabprep.sources.tables import read_campaigns
 
+# What the latest record, the cleaning rules and the features depend on.
+NEEDED_COLUMNS = [
+    "project_id", "goal", "country", "currency", "deadline", "state_changed_at", "created_at", "launched_at",
+    "final_status", "exported_at",
+]
+
 
 def launch_features(projects: DataFrame) -> DataFrame:
     """Rivals, decided campaigns and their success rate at the launch of each project, in its country.
@@ -40,7 +46,9 @@ def launch_features(projects: DataFrame) -> DataFrame:
 
 def campaign_launch_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Market features of every prepared campaign, each project counted by its latest record."""
-    latest = snapshot.latest_records(read_campaigns(spark, tables_dir))
-    rows = cleaning.prepare_campaigns(latest, keys=("launched_at", "deadline"))
+    latest = snapshot.latest_records(read_campaigns(spark, tables_dir).select(NEEDED_COLUMNS))
+    # The cleaning also joins the texts, which no feature needs and which would be most of the shuffle.
+    without_texts = latest.withColumns(dict.fromkeys(("name", "desc", "keywords"), F.lit(None).cast("string")))
+    rows = cleaning.prepare_campaigns(without_texts, keys=("launched_at", "deadline"))
     times = lenient_int("launched_at").alias("launched"), lenient_int("deadline").alias("ended")
     return launch_features(rows.select("project_id", "country2", "final_status", *times))

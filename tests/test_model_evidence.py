@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from tabprep.operators import bootstrap, calibration, evaluation
+from tabprep.operators import bootstrap, calibration, evaluation, running
 from tabprep.plans import campaign_codes, campaign_market, campaign_model, campaign_studies
 
 
@@ -119,3 +119,17 @@ def test_launch_features_count_what_was_known_at_launch(spark):
         rivals = sum(r[3] <= at < r[4] for r in others)
         assert found[project][:2] == (rivals, len(decided))
         assert found[project][2] == (pytest.approx(sum(decided) / len(decided)) if decided else None)
+
+
+def test_running_totals_are_summed_once_and_keep_odd_rows(spark):
+    """A change without a time counts from the start and gives no row; a missing group is one group."""
+    rows = [("a", None, 5), ("a", 10, 1), ("a", 10, 1), ("a", 90_000, 2), (None, 10, 4), (None, 200_000, None)]
+    totals = running.running_totals(spark.createDataFrame(rows, "g string, s int, n int"), "g", "s", ["n"])
+    assert {tuple(r) for r in totals.collect()} == {("a", 10, 7), ("a", 90_000, 9), (None, 10, 4), (None, 200_000, None)}
+    assert "ReusedExchange" in totals._jdf.queryExecution().executedPlan().toString()
+
+
+def test_launch_features_read_no_texts(spark, sf001):
+    leaves = campaign_market.campaign_launch_features(spark, sf001)._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(k).output().mkString(" ") for k in range(leaves.size())]
+    assert scans and not any(f"{text}#" in scan for scan in scans for text in ("name", "desc", "keywords"))
